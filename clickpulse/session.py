@@ -36,3 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB, off the JVM heap, unless a provider is chosen.
+
+    Window state grows with the number of open (item, window) pairs, which the
+    default in-memory provider would hold on the heap of each executor. The
+    provider is recorded in a query's checkpoint when it first starts.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, ""):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
