@@ -119,3 +119,30 @@ def test_nest_boards_keeps_rank_order(spark):
     )
     board = nest_boards(entries).collect()[0].board
     assert [e["rank"] for e in board] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_hot_items_within_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
+    eps = 0.001
+    approx = h.approx_hot_items(spark, folder)
+    counts = h.item_view_counts(spark, folder)
+    totals = counts.groupBy("windowend").agg(F.count(F.lit(1)).alias("items"))
+    views = counts.groupBy("windowend").agg(F.sum("count").alias("V"))
+    fifth = h.ranked_items(spark, folder).where("rank = 5").select("windowend", F.col("count").alias("c5"))
+    j = (
+        approx.join(counts.withColumnRenamed("count", "true"), ["windowend", "itemid"], "left")
+        .join(views, "windowend")
+        .join(fifth, "windowend", "left")
+        .fillna(0, ["c5"])
+    )
+    assert j.where(F.col("true").isNull()).count() == 0
+    assert j.where((F.col("count") < F.col("true")) | (F.col("count") > F.col("true") + eps * F.col("V"))).count() == 0
+    assert j.where(F.col("true") < F.col("c5") - eps * F.col("V")).count() == 0
+    per_window = approx.groupBy("windowend").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("mx"))
+    check = per_window.join(totals, "windowend", "right")
+    assert check.where(F.col("n").isNull() | (F.col("n") != F.least(F.lit(5), F.col("items"))) | (F.col("mx") != F.col("n"))).count() == 0
+    must = counts.join(fifth, "windowend", "left").fillna(0, ["c5"]).join(views, "windowend").where(
+        F.col("count") > F.col("c5") + eps * F.col("V")
+    ).select("windowend", "itemid")
+    assert must.join(approx, ["windowend", "itemid"], "left_anti").count() == 0
