@@ -12,8 +12,9 @@ from clickpulse.operators.ranking import board_message, nest_boards, top_items
 from clickpulse.operators.windows import HOUR, MINUTE, sliding_counts
 from clickpulse.operators.events import page_views
 from clickpulse.schemas import EVENT_COLUMNS
-from clickpulse.session import use_utc
-from clickpulse.sources import tables
+from clickpulse.session import new_run_dir, use_utc
+from clickpulse.sources import lake, tables
+from clickpulse.sources.topics import Topic, publish, read_values
 
 LANDING_GROUP = "landing-reader"
 BOARD_GROUP = "board-reader"
@@ -63,12 +64,37 @@ def messages_for_group(spark: SparkSession, folder: str, group_id: str) -> DataF
     return o.read_from_positions(msgs, positions)
 
 
-def landing_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """The events landing archives when it resumes from its group's saved offsets."""
+def land_messages(spark: SparkSession, messages: DataFrame, run: str, job_start: int, prefix: str = "", fmt: str = "json") -> DataFrame:
+    """Lands a batch of messages: archive, clean topic and quarantine.
+
+    Messages are decoded once into a table under ``run``; the three outputs are
+    written from it. Returns the accepted messages with their decoded fields.
+    """
+    m.classify_messages(messages).write.mode("errorifexists").parquet(f"{run}/classified")
+    classified = spark.read.parquet(f"{run}/classified")
+    accepted = classified.where("accepted").select("msg_partition", "msg_offset", *EVENT_COLUMNS)
+    lake.write_run(accepted.select(*EVENT_COLUMNS), f"{run}/lake", job_start, prefix, fmt)
+    publish(m.encode_events(accepted, keep=("msg_partition", "msg_offset")), Topic("events-clean", path=f"{run}/clean-topic"))
+    classified.where(~F.col("accepted")).select("msg_partition", "msg_offset", "value", "reason").write.parquet(
+        f"{run}/quarantine"
+    )
+    return accepted
+
+
+def landing_resume_from_offsets(spark: SparkSession, folder: str, job_start: int = 1_700_000_000_000) -> DataFrame:
+    """What landing archives and republishes when it resumes from its group's saved offsets."""
     use_utc(spark)
-    decoded = m.decode_messages(messages_for_group(spark, folder, LANDING_GROUP))
-    return with_year_month(decoded).select(
-        "msg_partition", "msg_offset", *EVENT_COLUMNS, "year", "month"
+    run = new_run_dir(spark, "landing-resume")
+    accepted = land_messages(spark, messages_for_group(spark, folder, LANDING_GROUP), run, job_start)
+    return with_year_month(accepted).select("msg_partition", "msg_offset", *EVENT_COLUMNS, "year", "month")
+
+
+def publish_boards(spark: SparkSession, boards: DataFrame, topic: Topic) -> DataFrame:
+    """Publishes board messages and returns them read back as ``windowend, value``."""
+    publish(boards, topic)
+    published = read_values(spark, topic)
+    return published.select(
+        F.get_json_object("value", "$.board[0].windowend").cast("long").alias("windowend"), "value"
     )
 
 
@@ -88,4 +114,5 @@ def hot_items_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame
     """Board messages over what the board group reads after resuming from its offsets."""
     use_utc(spark)
     decoded = m.decode_messages(messages_for_group(spark, folder, BOARD_GROUP))
-    return closed_board_messages(decoded)
+    topic = Topic("boards", path=new_run_dir(spark, "boards-resume"))
+    return publish_boards(spark, closed_board_messages(decoded), topic)
