@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.times import MS_PER_HOUR, MS_PER_MINUTE, bucket_floor
@@ -40,6 +40,42 @@ def _window_end_buckets(bucket: str, n: int):
     return F.explode(F.sequence(F.col(bucket) + F.lit(1), F.col(bucket) + F.lit(n)))
 
 
+def _segment_counts(pane_counts: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Window counts from pane counts through constant-count segments.
+
+    A pane at bucket ``b`` with ``c`` rows adds ``c`` to the windows ending at
+    buckets ``b+1 .. b+n``: a step of ``+c`` at ``b+1`` and ``-c`` at
+    ``b+1+n``. A running sum of the steps, per key in bucket order, gives
+    segments ``[t, next)`` over which the count is constant; each segment is
+    then spread over its window ends, so every ``(key, window)`` row comes out
+    exactly once and no aggregation over the expanded rows is needed.
+
+    The running sum is partitioned by key, but rows per key are bounded by
+    twice the number of slide buckets in the data's time span, however many
+    events the key has, because panes are counted (and combined map-side)
+    before anything moves.
+    """
+    steps = pane_counts.select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct((F.col("_bucket") + 1).alias("t"), F.col("_n").alias("d")),
+                F.struct((F.col("_bucket") + 1 + n).alias("t"), (-F.col("_n")).alias("d")),
+            )
+        ).alias("_s"),
+    ).select(*keys, "_s.t", "_s.d")
+    w = Window.partitionBy(*keys).orderBy("t")
+    segments = steps.select(
+        *keys,
+        "t",
+        F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_count"),
+        F.lead("t").over(w).alias("_next"),
+    ).where((F.col("_count") > 0) & (F.col("_next") > F.col("t")))
+    return segments.select(
+        *keys, F.explode(F.sequence(F.col("t"), F.col("_next") - 1)).alias("_end"), F.col("_count").alias("count")
+    )
+
+
 def sliding_counts(
     events: DataFrame,
     keys: Sequence[str] = ("itemid",),
@@ -47,17 +83,24 @@ def sliding_counts(
     slide_ms: int = MINUTE,
     ts: str = "timestamp",
     panes: bool = True,
+    segments: bool = True,
 ) -> DataFrame:
     """Row counts per ``keys`` and sliding window, labelled by window end in ms.
 
-    Returns ``*keys, windowend BIGINT, count BIGINT``.
+    Returns ``*keys, windowend BIGINT, count BIGINT``. ``segments`` (the
+    default) derives window counts from per-key segments of constant count;
+    ``panes`` without segments expands pane counts and sums them; neither
+    expands every event.
     """
     n = windows_per_event(size_ms, slide_ms)
     keys = list(keys)
     slim = events.select(*keys, bucket_floor(ts, slide_ms).alias("_bucket")).where(
         F.col("_bucket").isNotNull()
     )
-    if panes:
+    if segments:
+        pane_counts = slim.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        counted = _segment_counts(pane_counts, keys, n)
+    elif panes:
         pane_counts = slim.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
         counted = (
             pane_counts.select(*keys, _window_end_buckets("_bucket", n).alias("_end"), "_n")

@@ -63,11 +63,23 @@ def test_golden_message_and_report(spark, golden):
     )
 
 
-def test_pane_and_direct_plans_agree(spark, golden):
-    pv = golden.where("behavior = 'pv'")
-    a = sorted(sliding_counts(pv, panes=True).collect())
-    b = sorted(sliding_counts(pv, panes=False).collect())
-    assert a == b
+def test_all_window_plans_agree(spark, golden, odd):
+    from clickpulse.sources import tables
+
+    for events in (golden, tables.behavior_events(spark, odd)):
+        pv = events.where("behavior = 'pv'")
+        a = sliding_counts(pv)
+        for other in (sliding_counts(pv, segments=False), sliding_counts(pv, segments=False, panes=False)):
+            assert a.exceptAll(other).count() == 0 and other.exceptAll(a).count() == 0
+
+
+def test_daily_windows_plans_agree(spark, odd):
+    from clickpulse.sources import tables
+
+    pv = tables.behavior_events(spark, odd).where("behavior = 'pv'")
+    a = sliding_counts(pv, size_ms=24 * 3600000, slide_ms=3600000)
+    b = sliding_counts(pv, size_ms=24 * 3600000, slide_ms=3600000, segments=False, panes=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_counts_sum_to_sixty_per_page_view(spark, sf001):
