@@ -24,6 +24,23 @@ from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.session import allow_repeated_json_keys
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spreads a message table over all cores before the CPU-heavy decode.
+
+    A topic read often comes in fewer splits than there are cores (a topic
+    with few partitions, or one large row group); decoding is then limited to
+    those few tasks. Streams are always spread, since a trigger's split count is
+    unknown in advance; batch tables only when they have fewer splits than the
+    cluster's default parallelism.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming:
+        return messages.repartition(cores)
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def _reason(parsed):
     missing = F.array_compact(
         F.array(*[F.when(~has_key(parsed, k), F.lit(k)) for k in EVENT_COLUMNS])
@@ -43,7 +60,7 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partiti
     behavior, timestamp``; the event fields are NULL for rejected messages.
     """
     allow_repeated_json_keys(messages.sparkSession)
-    parsed = messages.select(*keep, "value", parse_payload("value").alias("_v"))
+    parsed = spread(messages).select(*keep, "value", parse_payload("value").alias("_v"))
     v = F.col("_v")
     ok = F.col("value").isNotNull() & v.isNotNull() & all_event_keys(v)
     out = parsed.select(
@@ -60,7 +77,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition
     """Accepted messages as typed events: ``*keep, userid, itemid, categoryid, behavior, timestamp``."""
     allow_repeated_json_keys(messages.sparkSession)
     v = parse_payload("value")
-    parsed = messages.select(*keep, "value", v.alias("_v"))
+    parsed = spread(messages).select(*keep, "value", v.alias("_v"))
     pv = F.col("_v")
     ok = F.col("value").isNotNull() & pv.isNotNull() & all_event_keys(pv)
     return parsed.where(ok).select(*keep, *decoded_event_columns(pv))
@@ -69,7 +86,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition
 def rejected_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
     """Messages the decoder refuses: ``*keep, value, reason``, value unchanged."""
     allow_repeated_json_keys(messages.sparkSession)
-    parsed = messages.select(*keep, "value", parse_payload("value").alias("_v"))
+    parsed = spread(messages).select(*keep, "value", parse_payload("value").alias("_v"))
     pv = F.col("_v")
     ok = F.col("value").isNotNull() & pv.isNotNull() & all_event_keys(pv)
     return parsed.where(~ok).select(*keep, "value", _reason(pv).alias("reason"))

@@ -51,3 +51,8 @@ def prefer_disk_backed_state(spark: SparkSession) -> None:
     """
     if spark.conf.get(STATE_PROVIDER_KEY, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        # Commit only the changes of each batch instead of a full snapshot.
+        spark.conf.set(CHANGELOG_KEY, "true")
+
+
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
