@@ -23,6 +23,7 @@ from clickpulse.sources import tables
 from clickpulse.sources.topics import Topic
 from clickpulse.streaming import hot_items as sh
 from clickpulse.streaming import landing as sl
+from clickpulse.streaming import steps as ss
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -38,18 +39,20 @@ def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return sh.stream_table(spark, folder, "topic_messages", TOPIC_SCHEMA, max_files_per_trigger)
 
 
-def _run_boards(spark: SparkSession, events: DataFrame, run: str) -> DataFrame:
-    q = sh.start_board_stream(events, f"{run}/boards", f"{run}/checkpoints/boards")
+def _run_boards(spark: SparkSession, events: DataFrame, run: str, keep_counts: bool = False) -> DataFrame:
+    q = ss.start_step_board_stream(events, f"{run}/out", f"{run}/checkpoints/boards", keep_counts=keep_counts)
     q.awaitTermination()
-    return sh.read_boards(spark, f"{run}/boards")
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return ss.read_boards(spark, f"{run}/out")
 
 
 def stream_item_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-item page-view counts of each sliding hour, emitted once the window closes."""
     _prepare(spark)
     run = new_run_dir(spark, "stream-counts")
-    sh.start_count_stream(event_stream(spark, folder), f"{run}/counts", f"{run}/checkpoints/counts").awaitTermination()
-    return spark.read.parquet(f"{run}/counts").select("itemid", "windowend", "count")
+    _run_boards(spark, event_stream(spark, folder), run, keep_counts=True)
+    return ss.read_counts(spark, f"{run}/out")
 
 
 def stream_final_boards(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,26 +72,20 @@ def stream_leaderboard_json(spark: SparkSession, folder: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """How far event time has advanced over the event stream, and the boards that closes.
 
-    The watermark is read from the stream's own progress; window ends that
-    hold page views but are still open are counted from the same events.
+    The watermark and the published boards come from the stream's own
+    outputs; window ends that hold page views but are still open are counted
+    from the same events.
     """
     _prepare(spark)
     run = new_run_dir(spark, "stream-watermark")
-    q = sh.start_board_stream(event_stream(spark, folder), f"{run}/boards", f"{run}/checkpoints/boards")
-    q.awaitTermination()
-    marks = [p.get("eventTime", {}).get("watermark") for p in q.recentProgress]
-    marks = [m for m in marks if m]
-    boards = sh.read_boards(spark, f"{run}/boards")
+    boards = _run_boards(spark, event_stream(spark, folder), run)
+    mark = ss.read_watermark(spark, f"{run}/out")
+    wm = F.lit(mark).cast("long")
     ends = sliding_counts(page_views(tables.behavior_events(spark, folder)), ("itemid",), HOUR, MINUTE)
-    if marks:
-        watermark = F.unix_millis(F.to_timestamp(F.lit(marks[-1])))
-    else:
-        watermark = F.lit(None).cast("long")
     closed = boards.agg(F.count_distinct("windowend")).scalar()
-    wm_value = spark.range(1).select(watermark.alias("w")).scalar()
-    open_ends = ends.where(F.col("windowend") > wm_value).agg(F.count_distinct("windowend")).scalar()
+    open_ends = ends.where(F.col("windowend") > wm).agg(F.count_distinct("windowend")).scalar()
     return spark.range(1).select(
-        wm_value.alias("watermark"),
+        wm.alias("watermark"),
         closed.cast("long").alias("closed_boards"),
         open_ends.cast("long").alias("open_boards"),
     )
@@ -138,9 +135,9 @@ def run_hot_items_job(spark: SparkSession, messages: DataFrame, run: str) -> Dat
         .trigger(availableNow=True)
         .start()
     )
-    boards = sh.start_board_stream(events, f"{run}/boards", f"{run}/checkpoints/boards")
+    boards = ss.start_step_board_stream(events, f"{run}/out", f"{run}/checkpoints/boards")
     sl.await_all([quarantine, boards])
-    return sh.read_boards(spark, f"{run}/boards").select("windowend", "value")
+    return ss.read_boards(spark, f"{run}/out").select("windowend", "value")
 
 
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from clickpulse.plans.reference_sql import load_sql
 from clickpulse.schemas import EVENT_SCHEMA
 from clickpulse.session import new_run_dir, prefer_disk_backed_state
 from clickpulse.streaming import hot_items as sh
+from clickpulse.streaming import steps as ss
 from tests.conftest import assert_same_rows, duck_for
 
 B = 1704067200000
@@ -52,6 +53,39 @@ def _boards(spark, batches):
     return {r.windowend - B: [(e.itemid, e["count"]) for e in r.board] for r in rows}
 
 
+def _step_boards(spark, batches):
+    run = new_run_dir(spark, "step-case")
+    q = ss.start_step_board_stream(_stream_files(spark, batches), f"{run}/out", f"{run}/cp")
+    q.awaitTermination()
+    assert q.exception() is None
+    rows = ss.read_boards(spark, f"{run}/out").collect()
+    assert len(rows) == len({r.windowend for r in rows})
+    return {r.windowend - B: [(e.itemid, e["count"]) for e in r.board] for r in rows}
+
+
+def test_steps_a_buy_closes_windows(spark):
+    got = _step_boards(spark, [[(1, "pv", 1000), (2, "pv", 2000), (2, "pv", 3000)], [(9, "buy", 120000)]])
+    assert got == {60000: [(2, 2), (1, 1)], 120000: [(2, 2), (1, 1)]}
+
+
+def test_steps_late_view_misses_only_published_windows(spark):
+    # Window 60000 is published by the first trigger's watermark (70000), so the
+    # view at 5000 arriving next counts only in the windows still open.
+    expected = {60000: [(1, 1)], 120000: [(1, 2), (2, 1)], 180000: [(1, 2), (2, 1)]}
+    one_late = [[(1, "pv", 1000), (1, "pv", 70000)], [(2, "pv", 5000)], [(9, "buy", 180002)]]
+    two_late = [[(1, "pv", 1000), (1, "pv", 70000)], [(9, "buy", 71000)], [(2, "pv", 5000)], [(9, "buy", 180002)]]
+    assert _step_boards(spark, one_late) == expected
+    assert _step_boards(spark, two_late) == expected
+
+
+def test_steps_match_window_state_on_ordered_batches(spark, odd):
+    from clickpulse.sources import tables
+
+    rows = tables.behavior_events(spark, odd).orderBy("timestamp").limit(1200).collect()
+    batches = [[(r.itemid, r.behavior, r.timestamp - B) for r in rows[i:i + 300]] for i in range(0, len(rows), 300)]
+    assert _step_boards(spark, batches) == _boards(spark, batches)
+
+
 def test_a_buy_closes_windows(spark):
     got = _boards(spark, [[(1, "pv", 1000), (2, "pv", 2000), (2, "pv", 3000)], [(9, "buy", 120000)]])
     assert got == {60000: [(2, 2), (1, 1)], 120000: [(2, 2), (1, 1)]}
