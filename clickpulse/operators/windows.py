@@ -64,6 +64,10 @@ def _segment_counts(pane_counts: DataFrame, keys: list[str], n: int) -> DataFram
             )
         ).alias("_s"),
     ).select(*keys, "_s.t", "_s.d")
+    # Few step rows spread into many window rows: keep the full partition
+    # count instead of letting the small step shuffle be coalesced.
+    parts = int(pane_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = steps.repartition(parts, *keys)
     w = Window.partitionBy(*keys).orderBy("t")
     segments = steps.select(
         *keys,

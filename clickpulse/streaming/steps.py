@@ -64,21 +64,25 @@ def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_m
                 F.struct(stop.alias("t"), (-F.col("c")).alias("d")),
             )
         ).alias("s"),
-    ).select("itemid", "m", "s.t", "s.d", F.floor(F.col("m") / F.lit(n)).cast("long").alias("span"))
-    steps.write.mode("overwrite").partitionBy("span").parquet(f"{root}/steps/batch_id={batch_id}")
+    ).select("itemid", "m", "s.t", "s.d")
+    # Files sorted by minute let readers skip row groups of old panes by their
+    # statistics, without a folder per time span.
+    steps.sortWithinPartitions("m").write.mode("overwrite").parquet(f"{root}/steps/batch_id={batch_id}")
 
 
 def closed_counts(spark: SparkSession, root: str, batch_id: int, lo_end, hi_end: int, n: int) -> DataFrame:
     """``itemid, end, count`` for window ends (in slides) in ``[lo_end, hi_end]``.
 
     Only panes that can reach those windows are read: their minute is at least
-    ``lo_end - n - 1``, which prunes the step table to the last spans.
+    ``lo_end - n - 1``, a filter pushed into the Parquet scan.
     """
     steps = spark.read.parquet(f"{root}/steps").where(F.col("batch_id") <= batch_id)
     if lo_end is not None:
-        lowest = int(lo_end) - n - 1
-        steps = steps.where((F.col("span") >= F.lit(lowest // n)) & (F.col("m") >= F.lit(lowest)))
+        steps = steps.where(F.col("m") >= F.lit(int(lo_end) - n - 1))
     steps = steps.where(F.col("t") <= F.lit(int(hi_end)))
+    # The steps are few but each segment spreads over many window ends, so
+    # the partition count is fixed rather than coalesced to the small input.
+    steps = steps.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "itemid")
     w = Window.partitionBy("itemid").orderBy("t")
     segments = steps.select(
         "itemid",
