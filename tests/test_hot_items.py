@@ -158,3 +158,47 @@ def test_approx_hot_items_within_bounds(spark, request, which):
         F.col("count") > F.col("c5") + eps * F.col("V")
     ).select("windowend", "itemid")
     assert must.join(approx, ["windowend", "itemid"], "left_anti").count() == 0
+
+
+def _check_bounds(rows, got, n, k, size=60):
+    """Brute-force check of the approximate board laws with error V / k."""
+    from collections import Counter, defaultdict
+
+    counts = defaultdict(Counter)
+    for item, minute in rows:
+        for end in range(minute + 1, minute + size + 1):
+            counts[end][item] += 1
+    boards = defaultdict(list)
+    for r in got:
+        boards[r.windowend // 60000].append(r)
+    assert set(boards) == set(counts)
+    for end, c in counts.items():
+        v = sum(c.values())
+        ordered = sorted(c.values(), reverse=True)
+        cn = ordered[n - 1] if len(ordered) >= n else 0
+        rep = boards[end]
+        assert len(rep) == min(n, len(c))
+        assert sorted(r["rank"] for r in rep) == list(range(1, len(rep) + 1))
+        for r in rep:
+            assert c[r.itemid] <= r["count"] <= c[r.itemid] + v / k
+            assert c[r.itemid] >= cn - v / k
+        for item, true in c.items():
+            if true > cn + v / k:
+                assert item in {r.itemid for r in rep}
+
+
+def test_pruned_board_bounds_with_heavy_pruning(spark):
+    from clickpulse.operators.approx import pruned_top_items
+
+    # Made-up skewed views: item 1 is hot, a long tail of items is seen once or twice.
+    rows = []
+    for minute in range(0, 180):
+        rows += [(1, minute)] * 6
+        rows += [(2 + (minute * 7 + j) % 40, minute) for j in range(5)]
+        if minute % 3 == 0:
+            rows.append((100 + minute, minute))
+    df = spark.createDataFrame(
+        [(1, item, 1, "pv", m * 60000 + 1234) for item, m in rows], EVENT_SCHEMA
+    )
+    got = pruned_top_items(df, n=3, inverse_error=4).collect()
+    _check_bounds(rows, got, n=3, k=4)
