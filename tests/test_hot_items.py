@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators.ranking import board_message, board_report, nest_boards
 from clickpulse.operators.windows import sliding_counts
 from clickpulse.plans import hot_items as h
-from clickpulse.plans.reference_sql import load_sql
+from clickpulse.plans.sql_statements import load_sql
 from clickpulse.schemas import EVENT_SCHEMA
 from tests.conftest import assert_same_rows, duck_for
 
@@ -111,7 +111,7 @@ def test_top_n_is_planned_as_group_limit(spark, sf001):
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_sql_statement(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck_for(folder), load_sql(sql))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import lake as pl
-from clickpulse.plans.reference_sql import load_sql
+from clickpulse.plans.sql_statements import load_sql
 from clickpulse.schemas import EVENT_SCHEMA
 from clickpulse.session import new_run_dir
 from clickpulse.sources import lake
@@ -28,7 +28,7 @@ B = 1704067200000
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_sql_statement(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck_for(folder), load_sql(sql))
 

@@ -4,7 +4,7 @@ import pytest
 
 from clickpulse.operators import offsets as o
 from clickpulse.plans import messages as pm
-from clickpulse.plans.reference_sql import load_sql
+from clickpulse.plans.sql_statements import load_sql
 from tests.conftest import assert_same_rows, duck_for
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import steps
-from clickpulse.plans.reference_sql import load_sql
+from clickpulse.plans.sql_statements import load_sql
 from tests.conftest import assert_same_rows, duck_for
 
 
@@ -16,7 +16,7 @@ from tests.conftest import assert_same_rows, duck_for
         (steps.sliding_windows, "page_view_window_ends"),
     ],
 )
-def test_matches_reference_sql(spark, odd, job, sql):
+def test_matches_sql_statement(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck_for(odd), load_sql(sql))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import messages as pm
 from clickpulse.plans import streams as ps
-from clickpulse.plans.reference_sql import load_sql
+from clickpulse.plans.sql_statements import load_sql
 from clickpulse.schemas import EVENT_SCHEMA
 from clickpulse.session import new_run_dir, prefer_disk_backed_state
 from clickpulse.streaming import hot_items as sh
@@ -27,7 +27,7 @@ B = 1704067200000
         (ps.stream_watermark, "event_time_progress"),
     ],
 )
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_for(sf001), load_sql(sql))
 
 

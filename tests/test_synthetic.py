@@ -76,8 +76,8 @@ def test_overflowing_time_fails(spark):
     "job, sql",
     [(ps.weighted_labels, "weighted_behavior_labels"), (ps.synthetic_events, "synthetic_sample_events")],
 )
-def test_matches_reference_sql(spark, sf001, job, sql):
-    from clickpulse.plans.reference_sql import load_sql
+def test_matches_sql_statement(spark, sf001, job, sql):
+    from clickpulse.plans.sql_statements import load_sql
     from tests.conftest import assert_same_rows, duck_for
 
     assert_same_rows(job(spark, sf001), duck_for(sf001), load_sql(sql))
