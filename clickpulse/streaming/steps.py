@@ -39,16 +39,38 @@ from clickpulse.operators.ranking import BOARD_SIZE, board_message, nest_boards,
 from clickpulse.schemas import PAGE_VIEW
 
 
-def _read_progress(spark: SparkSession, root: str, batch_id: int):
+def _progress(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        progress = spark.read.parquet(f"{root}/progress")
+        return spark.read.parquet(f"{root}/progress")
     except AnalysisException:
         return None
+
+
+def _read_progress(spark: SparkSession, root: str, batch_id: int):
+    progress = _progress(spark, root)
+    if progress is None:
+        return None
     row = progress.where(F.col("batch_id") < batch_id).agg(F.max("watermark")).collect()[0]
     return row[0]
 
 
-def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_ms: int, n: int, behavior: str) -> None:
+def _step_folders(spark: SparkSession, root: str, batch_id: int, lowest) -> list[str]:
+    """Folders of the triggers up to ``batch_id`` whose steps reach minute ``lowest``.
+
+    Each trigger records the minute range of its panes, so windows closing
+    late in a long-running stream read only the recent triggers' files.
+    """
+    progress = _progress(spark, root).where(
+        (F.col("batch_id") <= batch_id) & F.col("max_pane").isNotNull()
+    )
+    if lowest is not None:
+        progress = progress.where(F.col("max_pane") >= F.lit(int(lowest)))
+    ids = sorted(r.batch_id for r in progress.select("batch_id").collect())
+    return [f"{root}/steps/batch_id={i}" for i in ids]
+
+
+def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_ms: int, n: int, behavior: str):
+    """Writes the trigger's steps; returns the smallest and largest pane minute, or Nones."""
     views = batch.where((F.col("behavior") == F.lit(behavior)) & F.col("timestamp").isNotNull())
     panes = views.groupBy("itemid", F.floor(F.col("timestamp") / F.lit(slide_ms)).cast("long").alias("m")).agg(
         F.count(F.lit(1)).alias("c")
@@ -68,6 +90,9 @@ def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_m
     # Files sorted by minute let readers skip row groups of old panes by their
     # statistics, without a folder per time span.
     steps.sortWithinPartitions("m").write.mode("overwrite").parquet(f"{root}/steps/batch_id={batch_id}")
+    written = batch.sparkSession.read.parquet(f"{root}/steps/batch_id={batch_id}")
+    low, high = written.agg(F.min("m"), F.max("m")).collect()[0]
+    return low, high
 
 
 def closed_counts(spark: SparkSession, root: str, batch_id: int, lo_end, hi_end: int, n: int) -> DataFrame:
@@ -76,9 +101,13 @@ def closed_counts(spark: SparkSession, root: str, batch_id: int, lo_end, hi_end:
     Only panes that can reach those windows are read: their minute is at least
     ``lo_end - n - 1``, a filter pushed into the Parquet scan.
     """
-    steps = spark.read.parquet(f"{root}/steps").where(F.col("batch_id") <= batch_id)
-    if lo_end is not None:
-        steps = steps.where(F.col("m") >= F.lit(int(lo_end) - n - 1))
+    lowest = None if lo_end is None else int(lo_end) - n - 1
+    folders = _step_folders(spark, root, batch_id, lowest)
+    if not folders:
+        return spark.createDataFrame([], "itemid long, end long, count long")
+    steps = spark.read.parquet(*folders)
+    if lowest is not None:
+        steps = steps.where(F.col("m") >= F.lit(lowest))
     steps = steps.where(F.col("t") <= F.lit(int(hi_end)))
     # The steps are few but each segment spreads over many window ends, so
     # the partition count is fixed rather than coalesced to the small input.
@@ -110,10 +139,10 @@ def _per_batch(root: str, n_top: int, delay_ms: int, size_ms: int, slide_ms: int
             if latest is not None:
                 after = latest - delay_ms if before is None else max(before, latest - delay_ms)
             first_open = None if before is None else before // slide_ms + 1
-            _write_steps(batch, root, batch_id, first_open, slide_ms, n, behavior)
-            spark.createDataFrame([(after,)], "watermark long").write.mode("overwrite").parquet(
-                f"{root}/progress/batch_id={batch_id}"
-            )
+            low, high = _write_steps(batch, root, batch_id, first_open, slide_ms, n, behavior)
+            spark.createDataFrame(
+                [(after, low, high)], "watermark long, min_pane long, max_pane long"
+            ).write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
             if after is None or (before is not None and after // slide_ms <= before // slide_ms):
                 return
             counts = closed_counts(spark, root, batch_id, first_open, after // slide_ms, n).select(
