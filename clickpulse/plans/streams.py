@@ -124,19 +124,31 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hot_items_job(spark: SparkSession, messages: DataFrame, run: str) -> DataFrame:
-    """Raw messages to board messages: decode, set rejects aside, rank closed windows."""
-    classified = classify_messages(messages)
-    events = classified.where("accepted").select(*EVENT_COLUMNS)
-    rejected = classified.where(~F.col("accepted")).select("msg_partition", "msg_offset", "value", "reason")
-    quarantine = (
-        rejected.writeStream.format("parquet")
-        .option("path", f"{run}/quarantine")
-        .option("checkpointLocation", f"{run}/checkpoints/quarantine")
+    """Raw messages to board messages: decode, set rejects aside, rank closed windows.
+
+    One query decodes each trigger once; its rejects go to the quarantine and
+    its events to the board steps, both under the trigger id, so a replayed
+    trigger replaces its own outputs.
+    """
+    boards = ss.board_trigger(f"{run}/out")
+
+    def per_trigger(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            rejected = batch.where(~F.col("accepted")).select("msg_partition", "msg_offset", "value", "reason")
+            rejected.write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
+            boards(batch.where("accepted").select(*EVENT_COLUMNS), batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (
+        classify_messages(messages)
+        .writeStream.option("checkpointLocation", f"{run}/checkpoints/hot-items")
+        .foreachBatch(per_trigger)
         .trigger(availableNow=True)
         .start()
     )
-    boards = ss.start_step_board_stream(events, f"{run}/out", f"{run}/checkpoints/boards")
-    sl.await_all([quarantine, boards])
+    sl.await_all([q])
     return ss.read_boards(spark, f"{run}/out").select("windowend", "value")
 
 

@@ -161,6 +161,21 @@ def _per_batch(root: str, n_top: int, delay_ms: int, size_ms: int, slide_ms: int
     return run
 
 
+def board_trigger(
+    root: str,
+    n: int = BOARD_SIZE,
+    delay_ms: int = 0,
+    size_ms: int = MS_PER_HOUR,
+    slide_ms: int = MS_PER_MINUTE,
+    behavior: str = PAGE_VIEW,
+    keep_counts: bool = False,
+):
+    """The per-trigger work of the board stream, for use inside another ``foreachBatch``."""
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    return _per_batch(root, n, delay_ms, size_ms, slide_ms, behavior, keep_counts)
+
+
 def start_step_board_stream(
     events: DataFrame,
     root: str,
