@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,9 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_DIR_KEY} is not set: point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"{CHECKPOINT_DIR_KEY} is not set: point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is reachable by every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
