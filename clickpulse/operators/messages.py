@@ -33,12 +33,16 @@ def spread(messages: DataFrame) -> DataFrame:
     unknown in advance; batch tables only when they have fewer splits than the
     cluster's default parallelism.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.isStreaming:
-        return messages.repartition(cores)
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    try:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        if messages.isStreaming:
+            return messages.repartition(cores)
+        splits = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying context (remote clients)
+        # leave the plan as it is.
+        return messages
+    return messages.repartition(cores) if splits < cores else messages
 
 
 def _reason(parsed):
