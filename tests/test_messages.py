@@ -11,6 +11,7 @@ from clickpulse.operators import messages as m
 from clickpulse.plans import messages as pm
 from clickpulse.sources import tables
 
+# A made-up event payload; each case below alters it.
 BASE = {"userid": 1, "itemid": 10, "categoryid": 3, "behavior": "pv", "timestamp": 1704067200000}
 BASE_TEXT = json.dumps(BASE, separators=(",", ":"))
 INT64 = (-(2**63), 2**63 - 1)

@@ -31,6 +31,7 @@ def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_for(sf001), load_sql(sql))
 
 
+# Event rows streamed by these tests are made up for the test.
 def _stream_files(spark, batches):
     """Writes each batch as its own file, oldest first, and streams them one per trigger."""
     folder = new_run_dir(spark, "stream-input")
