@@ -191,3 +191,30 @@ def test_encode_then_decode_gives_rows_back(spark, odd):
     back = m.decode_messages(enc.withColumn("value", F.col("value").cast("binary")))
     assert back.drop("msg_partition", "msg_offset").exceptAll(events).count() == 0
     assert back.count() == events.count()
+
+
+def test_decode_quality_matches_brute_force(spark, odd):
+    raw = tables.topic_messages(spark, odd).select("msg_partition", "value").collect()
+    want = {}
+    for r in raw:
+        d = _brute_decode(r.value)
+        row = want.setdefault(r.msg_partition, [0, 0, 0, 0, None, None, 0])
+        row[0] += 1
+        if d is None:
+            row[2] += 1
+            row[3] += r.value is None
+        else:
+            row[1] += 1
+            row[4] = d[4] if row[4] is None else min(row[4], d[4])
+            row[5] = d[4] if row[5] is None else max(row[5], d[4])
+            row[6] += d[3] == "pv"
+    got = {r.msg_partition: list(r)[1:] for r in pm.decode_quality_by_partition(spark, odd).collect()}
+    assert got == want
+
+
+def test_boards_resumed_from_saved_offsets(spark, odd):
+    got = pm.hot_items_resume_from_offsets(spark, odd)
+    decoded = m.decode_messages(pm.messages_for_group(spark, odd, "board-reader"))
+    want = pm.closed_board_messages(decoded)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
