@@ -52,3 +52,13 @@ def test_resume_reads_only_unread(spark, odd):
     assert got == want
     landed = pm.landing_resume_from_offsets(spark, odd)
     assert {(r.msg_partition, r.msg_offset) for r in landed.collect()} <= want
+
+
+def test_landing_resume_lands_every_accepted_unread_message(spark, odd):
+    from clickpulse.operators.events import with_year_month
+    from clickpulse.operators.messages import decode_messages
+
+    got = pm.landing_resume_from_offsets(spark, odd)
+    want = with_year_month(decode_messages(pm.messages_for_group(spark, odd, "landing-reader")))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -127,3 +127,24 @@ def test_late_drops_only_closed_windows(spark):
     got = ps.dropped_late_views(events).collect()
     assert {r.itemid for r in got} == {2}
     assert sorted(r.windowend - B for r in got) == [60000, 120000]
+
+
+def test_late_views_match_brute_force_in_table_order(spark, odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(odd, "behavior_events.parquet")).to_pylist()
+    want = set()
+    latest = None
+    for r in table:
+        t = r["timestamp"]
+        if r["behavior"] == "pv" and latest is not None and t < latest:
+            first = (t // 60000 + 1) * 60000
+            for k in range(60):
+                end = first + k * 60000
+                if end <= latest:
+                    want.add((r["itemid"], t, latest, end))
+        latest = t if latest is None else max(latest, t)
+    got = {(r.itemid, r.timestamp, r.watermark, r.windowend) for r in ps.stream_late_events(spark, odd).collect()}
+    assert got == want
