@@ -79,3 +79,23 @@ def test_replay_decodes_to_the_run(spark, odd):
     back = decode_messages(msgs).drop("msg_partition", "msg_offset")
     run = pl.archive_read_run(spark, odd).drop("year", "month")
     assert back.exceptAll(run).count() == 0 and run.exceptAll(back).count() == 0
+
+
+def test_conversion_keeps_run_year_month_folders(spark):
+    rows = [(1, 2, 3, "pv", B, 1700000000000, 2024, 1), (4, 5, 6, "buy", 0, 1700000500000, 1970, 1)]
+    archived = spark.createDataFrame(
+        rows,
+        "userid long, itemid long, categoryid long, behavior string, timestamp long, job_start long, year int, month int",
+    )
+    target = new_run_dir(spark, "convert-test")
+    root = lake.write_runs(archived, target, "parquet/", "parquet")
+    folders = sorted(
+        os.path.relpath(d, target)
+        for d, _, files in os.walk(target)
+        if any(f.endswith(".parquet") for f in files)
+    )
+    assert folders == [
+        "parquet/job_start=1700000000000/year=2024/month=01",
+        "parquet/job_start=1700000500000/year=1970/month=01",
+    ]
+    assert sorted(lake.read_runs(spark, root).collect()) == sorted(rows)
