@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, packing, warc
+from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, toxicity, warc
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_table
 
@@ -72,3 +72,15 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 75% or more."""
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """How severe the abuse in every document is, learned from the toxic labels."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.severity(docs, toxicity.learn(docs, read_table(spark, folder, "labels")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line of any document."""
+    found = line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed")
