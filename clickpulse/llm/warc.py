@@ -8,6 +8,7 @@ transfer framing of the HTTP response they carry.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.arrow_text import flat_text
 
 VERSION = b"WARC/1.1\r\n"
+GZIP_MARK = b"\x1f\x8b"
 # Two empty lines end every record; Spark's text writer puts them between rows.
 RECORD_END = "\r\n\r\n"
 SEGMENT_BYTES = 32_768
@@ -137,7 +139,7 @@ def _records_of(id_: object, uri: str | None, payload: bytes, digest: str, refer
 
 
 def write_archives(records: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES, file_records: int = FILE_RECORDS) -> None:
-    """Writes the rows of `page_records` as WARC files below ``folder``."""
+    """Writes the rows of `page_records` as compressed WARC files below ``folder``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,6 +158,7 @@ def write_archives(records: DataFrame, folder: str, segment_bytes: int = SEGMENT
         .select(F.col("value").cast("string"))
         .write.option("lineSep", RECORD_END)
         .option("maxRecordsPerFile", file_records)
+        .option("compression", "gzip")
         .text(folder)
     )
 
@@ -191,13 +194,14 @@ _SEGMENT_NAMES = ["record_id", "kind", "uri", "digest", "refers_to", "number", "
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record and continuation record of the WARC files in a folder."""
+    """Every record and continuation record of the WARC files in a folder, compressed or not."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = flat_text(batch.column(0))
             for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
-                rows = list(parse_archive(bytes(data[a:b])))
+                content = bytes(data[a:b])
+                rows = list(parse_archive(gzip.decompress(content) if content.startswith(GZIP_MARK) else content))
                 if rows:
                     columns = map(pa.array, map(list, zip(*rows, strict=True)), _SEGMENT_TYPES)
                     yield pa.RecordBatch.from_arrays(list(columns), names=_SEGMENT_NAMES)
