@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, toxicity, warc
+from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, pii, secrets, spans, toxicity, warc
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_table
 
@@ -84,3 +84,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of every document repeat an earlier line of any document."""
     found = line_dedup.repeated_lines(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, a digest of what rules find, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    return spans.summary(secrets.find_secrets(docs, secrets.learn(docs)), secrets.KINDS)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what rules find, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    return spans.summary(pii.find_personal_data(docs, pii.learn(docs)), pii.KINDS)
