@@ -3,7 +3,7 @@
 The Jaccard distance obeys the triangle inequality, so documents can be
 compared with a few pivots instead of with each other:
 
-1. Two sets that overlap enough share one of their rarest shingles. Only
+1. Two sets that overlap enough share several of their rarest shingles. Only
    documents that do ever meet; each group that shares a shingle has a pivot.
 2. Every document joins the Voronoi region of the pivot it shares most
    shingles with, and its exact distance to that pivot is measured. Documents
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import flat_text, small_batches
 from clickpulse.llm.components import components
-from clickpulse.llm.shingles import BLOCK_BYTES, SHINGLE_WORDS, mixed, shingle_sets
+from clickpulse.llm.set_join import id_filter, measured, passes, possible, set_digest, shared_keys
+from clickpulse.llm.shingles import BLOCK_BYTES, SHINGLE_WORDS, shingle_sets
 from clickpulse.session import new_run_dir
 
 SIMILARITY_PERCENT = 75
@@ -38,6 +39,8 @@ SIMILARITY_PERCENT = 75
 COMMON_SHINGLES = 100_000
 COMMON_IN_BLOCK = 4
 COUNT_BLOCK = 4_000_000
+# Similar sets share one shingle in this many, of the smaller, among their first ones.
+SHARED_ONE_IN = 10
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -72,7 +75,10 @@ def common_shingles(texts: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
 
 
 def _prefix_size(n: int, percent: int) -> int:
-    """Sets that are similar enough share one of this many first elements in any common order."""
+    """How many first elements, in any common order, hold one that similar sets share.
+
+    Each element more is one more that they share.
+    """
     return n - -(-n * percent // 100) + 1 if n else 0
 
 
@@ -81,9 +87,9 @@ def _signatures(common, size: int, percent: int):
         for ids, sets in _sets(batches, size):
             digests, keys = [], []
             for s in sets:
-                digests.append(int((s * (s | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)) if len(s) else 0)
+                digests.append(set_digest(s))
                 last = common.value[np.minimum(np.searchsorted(common.value, s), len(common.value) - 1)] == s if len(common.value) else np.zeros(len(s), bool)
-                keys.append(np.concatenate((s[~last], s[last]))[: _prefix_size(len(s), percent)])
+                keys.append(np.concatenate((s[~last], s[last]))[: _prefix_size(len(s), percent) + len(s) // SHARED_ONE_IN])
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -92,71 +98,14 @@ def _signatures(common, size: int, percent: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digests, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
+                    pa.array([_prefix_size(len(s), percent) for s in sets], pa.int32()),
                 ],
-                names=["id", "n", "digest", "keys"],
-            )
-
-    return run
-
-
-def _dealt(buckets: int):
-    """Turns ids and their keys into packed columns, one row per bucket of keys."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(1)
-            keys = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy()))
-            bucket = (mixed(keys) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            full = np.flatnonzero(np.diff(edges))
-            part = [order[edges[b] : edges[b + 1]] for b in full]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(full.astype(np.int32)),
-                    pa.array([keys[p].tobytes() for p in part], pa.binary()),
-                    pa.array([ids[p].tobytes() for p in part], pa.binary()),
-                ],
-                names=["bucket", "keys", "ids"],
+                names=["id", "n", "digest", "keys", "p"],
             )
 
     return run
 
 
-def _groups(table: pa.Table) -> pa.Table:
-    """The keys of one bucket that several ids have, with the smallest of those ids as pivot."""
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
-    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    size = np.diff(np.append(start, len(keys)))
-    shared = np.repeat(size > 1, size)
-    pivot = np.repeat(ids[start], size)
-    return pa.table({"key": keys[shared], "id": ids[shared], "pivot": pivot[shared]})
-
-
-def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key, id, pivot`` for every key in the array column ``keys`` that several ids have.
-
-    Most keys belong to one id and go no further than the task that finds so.
-    """
-    buckets = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = keyed.select("id", "keys").mapInArrow(_dealt(buckets), "bucket int, keys binary, ids binary")
-    return packed.groupBy("bucket").applyInArrow(_groups, "key long, id long, pivot long")
-
-
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-        common = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(left, right, strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], pa.array(common, pa.int64()), pa.array([len(x) // 8 + len(y) // 8 for x, y in zip(left, right, strict=True)], pa.int64())],
-            names=["a", "b", "common", "both"],
-        )
-
-
 def similar_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -179,7 +128,7 @@ def similar_documents(
     folder = new_run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = spark.sparkContext.broadcast(common_shingles(texts, shingle_words))
-    signed = texts.mapInArrow(_signatures(common, shingle_words, percent), "id long, n long, digest long, keys array<long>")
+    signed = texts.mapInArrow(_signatures(common, shingle_words, percent), "id long, n long, digest long, keys array<long>, p int")
     signed.write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
 
@@ -188,32 +137,49 @@ def similar_documents(
     first = signed.where("n > 0").join(
         equal.select(F.col("first").alias("id"), F.col("digest").alias("d"), F.col("n").alias("m")), "id"
     ).where("digest = d AND n = m")
-    shared_keys(first).write.parquet(f"{folder}/groups")
+    shared_keys(first).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    sizes = signed.where("id IS NOT NULL").select("id", "n", "p").dropDuplicates(["id"])
+    enough = (
+        shared.groupBy("id")
+        .agg(F.count("*").alias("c"))
+        .join(sizes, "id")
+        .where(f"c > (n * {percent} div 100) div {SHARED_ONE_IN}")
+        .select("id")
+    )
+    shared.where("early").join(enough, "id").select("key", "id").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-
-    sizes = signed.where("id IS NOT NULL").select("id", "n", F.size("keys").alias("p")).dropDuplicates(["id"])
-    members = groups.select("id").distinct()
-    _set_table(texts.join(members, "id", "left_semi"), shingle_words).dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    _set_table(texts, id_filter(groups), shingle_words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # Each document and the pivot it shares most with.
-    near = groups.where("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("c"))
-    nearest = near.groupBy("id").agg(F.max_by("pivot", F.struct("c", -F.col("pivot"))).alias("pivot"), F.max("c").alias("c"))
-    pairs = _possible(nearest.select(F.col("pivot").alias("a"), F.col("id").alias("b"), "c"), sizes, percent)
-    _measured(pairs, sets).write.parquet(f"{folder}/regions")
-    regions = spark.read.parquet(f"{folder}/regions")
-    links = regions.where(f"100 * common >= {percent} * (both - common)").select("a", "b")
-    found = components(links)
+    # Voronoi regions: each document and the pivot it shares most with. Then, while
+    # that still links components, other pivots, drawn anew from every group.
+    alike = f"100 * common >= {percent} * (both - common)"
+    found = groups.select("id", F.col("id").alias("component")).distinct()
+    seen, rounds = None, 0
+    while True:
+        placed = groups.join(found, "id")
+        turn = F.xxhash64("id", "key", F.lit(rounds)) if rounds else F.col("id")
+        pivots = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), turn).alias("pivot"))
+        near = placed.join(pivots, "key").where("component != pivot.component").groupBy(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).agg(F.count("*").alias("c"))
+        if rounds:
+            near = _hopeful(near.join(seen, ["a", "b"], "left_anti"), sizes, percent)
+        else:
+            near = possible(near, sizes, percent).groupBy("b").agg(F.max_by("a", F.struct("c", -F.col("a"))).alias("a"))
+        measured(near.select("a", "b"), sets).write.parquet(f"{folder}/regions/round={rounds}")
+        seen = spark.read.parquet(f"{folder}/regions")
+        if seen.where((F.col("round") == rounds) & F.expr(alike)).isEmpty():
+            break
+        found = _all_components(seen.where(alike), groups)
+        found.write.parquet(f"{folder}/components-{rounds}")
+        found = spark.read.parquet(f"{folder}/components-{rounds}")
+        rounds += 1
 
     # Boundary documents: groups that still hold several components.
-    placed = (
-        groups.select("key", "id")
-        .join(found, "id", "left")
-        .join(regions.select(F.col("b").alias("id"), F.col("a").alias("region"), (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("far")), "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component"), "region", "far")
-    )
-    mixed_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    boundary = placed.join(mixed_keys, "key")
+    far = seen.where("round = 0").select(F.col("b").alias("id"), F.col("a").alias("region"), F.expr("1 - common / (both - common)").alias("far"))
+    placed = groups.join(found, "id").join(far, "id", "left")
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    boundary = placed.join(several, "key")
     x, y = boundary.alias("x"), boundary.alias("y")
     apart = (F.col("x.region") == F.col("y.region")) & (F.abs(F.col("x.far") - F.col("y.far")) > 1 - percent / 100 + 1e-9)
     met = (
@@ -221,11 +187,12 @@ def similar_documents(
         .where(~F.coalesce(apart, F.lit(False)))
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .agg(F.count("*").alias("c"))
+        .join(seen, ["a", "b"], "left_anti")
     )
-    _measured(_possible(met, sizes, percent), sets).write.parquet(f"{folder}/boundary")
-    more = spark.read.parquet(f"{folder}/boundary").where(f"100 * common >= {percent} * (both - common)").select("a", "b")
+    measured(possible(met, sizes, percent), sets).write.parquet(f"{folder}/boundary")
+    more = spark.read.parquet(f"{folder}/boundary").where(alike).select("a", "b")
     if not more.isEmpty():
-        found = components(links.unionAll(more))
+        found = _all_components(seen.where(alike).select("a", "b").unionAll(more), groups)
 
     of_set = equal.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("digest"), F.col("n"), F.coalesce("component", "first").alias("component")
@@ -237,28 +204,28 @@ def similar_documents(
     )
 
 
-def _set_table(texts: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
+def _hopeful(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sizes alone allow them to be similar."""
+    a, b = (sizes.select(F.col("id").alias(x), F.col("n").alias(f"n{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
 
-    return texts.select("id", "text").mapInArrow(run, "id long, shingles binary")
 
+def _all_components(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, component`` for every id of the groups; one without links is its own component."""
+    ids = groups.select("id").distinct()
+    return ids.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
-def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Drops pairs that share too few of their first shingles to be similar.
 
-    Up to the smaller of the two last first-shingles, what they share is
-    counted in ``c``; beyond it at most the rest of one set can be shared.
-    """
-    a = sizes.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("p").alias("pa"))
-    b = sizes.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("p").alias("pb"))
-    most = "least(na, nb, c + greatest(na - pa, nb - pb))"
-    return pairs.join(a, "a").join(b, "b").where(f"{100 + percent} * {most} >= {percent} * (na + nb)").select("a", "b")
+def _set_table(texts: DataFrame, wanted: np.ndarray, size: int) -> DataFrame:
+    """``id, shingles`` of the documents that the filter lets through."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(passes(shared.value, batch.column(0).to_numpy(zero_copy_only=False))))
+
+        for ids, sets in _sets(chosen(), size):
+            yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "shingles"])
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, common, both``: shared shingles and the sum of the set sizes."""
-    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "left", "right").mapInArrow(_overlap, "a long, b long, common long, both long")
+    return texts.where("id IS NOT NULL").mapInArrow(run, "id long, shingles binary")

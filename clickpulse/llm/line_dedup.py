@@ -147,11 +147,11 @@ def repeated_lines(
 
     # Lines with equal tokens take part once, at the place of the first of them.
     place = F.struct(F.col("doc").isNull().alias("late"), "doc", "line")
-    firsts = lines.groupBy("id").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    firsts = lines.groupBy("id").agg(F.min(place).alias("place"), F.max("n").alias("n"), F.max(F.size("keys")).alias("p"))
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    shared_keys(firsts).write.parquet(f"{folder}/groups")
-    sizes = firsts.select("id", "n", F.size("keys").alias("p"))
+    shared_keys(lines.withColumn("p", F.size("keys"))).write.parquet(f"{folder}/groups")
+    sizes = firsts.select("id", "n", "p")
     groups = spark.read.parquet(f"{folder}/groups").join(firsts.select("id", "place"), "id")
     _token_table(texts, id_filter(groups)).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")

@@ -26,9 +26,14 @@ def _dealt(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Equal sets have equal ids and keys: one of each will do.
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
             column = batch.column(1)
             keys = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy()))
+            size = np.diff(column.offsets.to_numpy())
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), size)
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(size) - size, size)
+            early = place < np.repeat(batch.column(2).to_numpy(), size)
             bucket = (mixed(keys) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -39,8 +44,9 @@ def _dealt(buckets: int):
                     pa.array(full.astype(np.int32)),
                     pa.array([keys[p].tobytes() for p in part], pa.binary()),
                     pa.array([ids[p].tobytes() for p in part], pa.binary()),
+                    pa.array([early[p].tobytes() for p in part], pa.binary()),
                 ],
-                names=["bucket", "keys", "ids"],
+                names=["bucket", "keys", "ids", "early"],
             )
 
     return run
@@ -50,22 +56,27 @@ def _groups(table: pa.Table) -> pa.Table:
     """The keys of one bucket that several ids have."""
     keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
     ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
+    early = np.frombuffer(b"".join(table.column("early").to_pylist()), bool)
     order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
+    keys, ids, early = keys[order], ids[order], early[order]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])))[: len(keys)]
+    keys, ids, early = keys[new], ids[new], early[new]
     start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     size = np.diff(np.append(start, len(keys)))
     shared = np.repeat(size > 1, size)
-    return pa.table({"key": keys[shared], "id": ids[shared]})
+    return pa.table({"key": keys[shared], "id": ids[shared], "early": early[shared]})
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key, id`` for every key in the array column ``keys`` that several ids have.
+    """``key, id, early`` for every key in the array column ``keys`` that several ids have.
+
+    ``early`` marks the first ``p`` keys of a set, of which similar sets share one.
 
     Most keys belong to one id and go no further than the task that finds so.
     """
     buckets = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = keyed.select("id", "keys").mapInArrow(_dealt(buckets), "bucket int, keys binary, ids binary")
-    return packed.groupBy("bucket").applyInArrow(_groups, "key long, id long")
+    packed = keyed.select("id", "keys", "p").mapInArrow(_dealt(buckets), "bucket int, keys binary, ids binary, early binary")
+    return packed.groupBy("bucket").applyInArrow(_groups, "key long, id long, early boolean")
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +114,7 @@ def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     a = sizes.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("p").alias("pa"))
     b = sizes.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("p").alias("pb"))
     most = "least(na, nb, c + greatest(na - pa, nb - pb))"
-    return pairs.join(a, "a").join(b, "b").where(f"{100 + percent} * {most} >= {percent} * (na + nb)").select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(f"{100 + percent} * {most} >= {percent} * (na + nb)").select("a", "b", "c")
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
