@@ -27,7 +27,7 @@ SAMPLE_ROW_CHARS = 20_000
 # A word is a feature when so many documents of the sample hold it.
 LEAST_DOCUMENTS = 8
 GRADES = 4
-STEPS = 200
+STEPS = 400
 SPARSITY = 0.0002
 TELLING = 4
 
@@ -77,6 +77,7 @@ def _descend(texts: list[set[bytes]], grade: np.ndarray, share: np.ndarray, word
     # Step sizes from a bound on the curvature along each weight: rare words move further.
     held = share * (1 + np.bincount(row, minlength=n)) / 2
     size, size_t = 1 / np.bincount(column, held[row], len(words)), 1 / held.sum()
+    spread = 0.5 * np.arange(top)
     for _ in range(steps):
         score = np.bincount(row, ahead[column], n)
         chance = 1 / (1 + np.exp(np.clip(ahead_t - score[:, None], -50, 50)))
@@ -90,12 +91,13 @@ def _descend(texts: list[set[bytes]], grade: np.ndarray, share: np.ndarray, word
         step_w = np.bincount(column, pull[row], len(words))
         each = share / likely
         step_t = np.array([(each * ((grade == k) * slope_u[:, k] - (grade == k - 1) * slope_l[:, k - 1])).sum() for k in range(1, top + 1)])
-        moved = ahead - size * step_w
+        moved = ahead - np.clip(size * step_w, -0.3, 0.3)
         new = np.sign(moved) * np.maximum(np.abs(moved) - size * sparsity, 0)
-        new_t = np.maximum.accumulate(ahead_t - size_t * step_t + 1e-3 * np.arange(top))
+        # Neighbouring thresholds keep apart: where they meet, the likelihood is infinitely steep.
+        new_t = np.maximum.accumulate(ahead_t - np.clip(size_t * step_t, -0.3, 0.3) - spread) + spread
         next_pace = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
         ahead = new + (pace - 1) / next_pace * (new - weights)
-        ahead_t = np.maximum.accumulate(new_t + (pace - 1) / next_pace * (new_t - thresholds))
+        ahead_t = np.maximum.accumulate(new_t + (pace - 1) / next_pace * (new_t - thresholds) - spread) + spread
         weights, thresholds, pace = new, new_t, next_pace
     return SeverityModel({w: float(x) for w, x in zip(words, weights, strict=True) if x}, thresholds.tolist())
 
