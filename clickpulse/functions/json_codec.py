@@ -55,7 +55,8 @@ def coerce_long(parsed: Column, key: str) -> Column:
     path = _path(key)
     return F.coalesce(
         F.try_variant_get(parsed, path, "long"),
-        F.try_variant_get(parsed, path, "double").try_cast("long"),
+        # Decimals keep every digit, and refuse text that isn't a decimal number.
+        F.try_variant_get(parsed, path, "decimal(38,18)").try_cast("long"),
         F.lit(0).cast("long"),
     )
 

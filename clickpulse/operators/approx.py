@@ -1,27 +1,8 @@
 """Approximate hot items with bounded count error, for very large catalogues.
 
-Two methods. :func:`pruned_top_items` (the default of the job) keeps exact
-counts only for each minute's heavy and leading items and bounds the rest;
-its guarantee is exact and its work per minute is bounded by the error
-allowance. :func:`approx_top_items` merges Spark's frequent-items sketches.
-
-The exact board has to count every (item, window) pair, which grows with the
-catalogue. Here each minute of page views is summarised by a frequent-items
-sketch (Spark's ``approx_top_k_accumulate``, a bounded map of at most
-``max_items`` counters), and a window's sketch is the merge of its sixty
-minute sketches. Shuffled data is then bounded by the number of minutes times
-the sketch size, whatever the number of items or events.
-
-Sixty merges per window would repeat most of the work of the next window, so
-minutes are also merged into aligned blocks (ten minutes for an hour): a
-window is the merge of its whole blocks plus the loose minutes at its two
-edges, at most fifteen sketches instead of sixty.
-
-Guarantee of the sketch: an estimate is never below the true count and never
-above it by more than about ``3.5 / max_items`` of the window's page views, so
-``max_items = 4096`` keeps the error under 0.001 of the window's views.
-Items are ranked by estimate descending, then item id ascending, among the
-``candidates`` best estimates of each window.
+Exact counts are kept only for each minute's heavy and leading items; the rest
+are bounded from above. The guarantee is exact, and the work per minute is
+bounded by the error allowance rather than by the catalogue.
 """
 
 from __future__ import annotations
@@ -32,20 +13,6 @@ from pyspark.sql import functions as F
 from clickpulse.functions.times import MS_PER_MINUTE, bucket_floor
 from clickpulse.operators.ranking import BOARD_SIZE, top_items
 
-MAX_ITEMS = 4096
-CANDIDATES = 256
-
-
-def _block_size(per_window: int) -> int:
-    """The divisor of ``per_window`` closest to its square root."""
-    divisors = [d for d in range(1, per_window + 1) if per_window % d == 0]
-    return min(divisors, key=lambda d: (abs(d * d - per_window), d))
-
-
-def _span(lo, hi):
-    """``lo .. hi`` as an array, empty when ``lo > hi``."""
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-
 
 def _weighted_segments(panes: DataFrame, value: str, n: int, parts: int) -> DataFrame:
     """Per item, the sum of ``value`` over its panes in each sliding window.
@@ -129,52 +96,3 @@ def pruned_top_items(
         F.floor((F.col("_sum") + F.col("_V")) / F.lit(k)).cast("long").alias("count"),
     )
     return top_items(estimates, n)
-
-
-def approx_top_items(
-    page_views: DataFrame,
-    n: int = BOARD_SIZE,
-    size_ms: int = 3_600_000,
-    slide_ms: int = MS_PER_MINUTE,
-    max_items: int = MAX_ITEMS,
-    candidates: int = CANDIDATES,
-) -> DataFrame:
-    """``rank, itemid, count, windowend``: approximate top ``n`` items per sliding window."""
-    if size_ms % slide_ms:
-        raise ValueError("window size must be a multiple of the slide")
-    per_window = size_ms // slide_ms
-    block = _block_size(per_window)
-    combine = f"approx_top_k_combine(_sketch, {int(max_items)})"
-    panes = page_views.select(bucket_floor("timestamp", slide_ms).alias("_pane"), "itemid")
-    pane_sketches = panes.groupBy("_pane").agg(
-        F.expr(f"approx_top_k_accumulate(itemid, {int(max_items)})").alias("_sketch")
-    )
-    blocks = pane_sketches.groupBy(F.floor(F.col("_pane") / block).cast("long").alias("_block")).agg(
-        F.expr(combine).alias("_sketch")
-    )
-    # A block [bB, bB+B) lies wholly inside the windows ending at bB+B .. bB+W.
-    start = F.col("_block") * block
-    from_blocks = blocks.select(
-        F.explode(F.sequence(start + block, start + per_window)).alias("_end"), "_sketch"
-    )
-    # A minute m is loose in the windows that cover it but not its whole block.
-    m = F.col("_pane")
-    own = F.floor(m / block).cast("long") * block
-    loose = F.concat(_span(m + 1, own + block - 1), _span(own + per_window + 1, m + per_window))
-    from_panes = pane_sketches.select(F.explode(loose).alias("_end"), "_sketch")
-    window_sketches = from_blocks.unionByName(from_panes).groupBy("_end").agg(
-        F.expr(combine).alias("_sketch")
-    )
-    best = F.expr(f"approx_top_k_estimate(_sketch, {int(max(candidates, n))})")
-    ordered = F.array_sort(
-        F.transform(best, lambda e: F.struct((-e["count"]).alias("neg"), e["item"].alias("item"))),
-    )
-    top = F.slice(ordered, 1, n)
-    return window_sketches.select(
-        (F.col("_end") * F.lit(slide_ms)).alias("windowend"), F.posexplode(top).alias("_pos", "_e")
-    ).select(
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_e.item").cast("long").alias("itemid"),
-        (-F.col("_e.neg")).cast("long").alias("count"),
-        "windowend",
-    )

@@ -24,11 +24,6 @@ def month_counts(archived: DataFrame) -> DataFrame:
     )
 
 
-def newest_run(archived: DataFrame) -> int | None:
-    """The largest ``job_start`` present, or None for an empty archive."""
-    return archived.agg(F.max("job_start")).collect()[0][0]
-
-
 def run_rows(archived: DataFrame, job_start: int | None = None) -> DataFrame:
     """The rows of one run (default the newest), every copy kept.
 

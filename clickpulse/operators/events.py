@@ -37,7 +37,3 @@ def page_views(df: DataFrame) -> DataFrame:
 def with_year_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Adds the UTC ``year`` and ``month`` (INT) of the event time."""
     return df.withColumn("year", year_of(ts)).withColumn("month", month_of(ts))
-
-
-def event_columns() -> list[str]:
-    return list(EVENT_COLUMNS)

@@ -14,7 +14,7 @@ from clickpulse.operators.events import page_views
 from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.session import new_run_dir, use_utc
 from clickpulse.sources import lake, tables
-from clickpulse.sources.topics import Topic, publish, read_values
+from clickpulse.sources.topics import Topic, publish, read_topic, read_values
 
 LANDING_GROUP = "landing-reader"
 BOARD_GROUP = "board-reader"
@@ -26,14 +26,18 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw messages the decoder refuses, with a reason each."""
-    return m.rejected_messages(tables.topic_messages(spark, folder))
+    """The raw messages the decoder refuses, with a reason each, read back from their quarantine."""
+    quarantine = new_run_dir(spark, "quarantine")
+    m.rejected_messages(tables.topic_messages(spark, folder)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def publish_clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every accepted message re-encoded as compact canonical JSON."""
-    decoded = m.decode_messages(tables.topic_messages(spark, folder))
-    return m.encode_events(decoded, keep=("msg_partition", "msg_offset"))
+    """Every accepted message published as compact canonical JSON, read back from the clean topic."""
+    encoded = m.encode_events(m.decode_messages(tables.topic_messages(spark, folder)), keep=("msg_partition", "msg_offset"))
+    topic = Topic("events-clean", path=new_run_dir(spark, "clean-topic"))
+    publish(encoded, topic)
+    return read_topic(spark, topic).select(*(F.col(c).cast(encoded.schema[c].dataType) for c in encoded.columns))
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,3 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def load_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

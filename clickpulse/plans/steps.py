@@ -24,7 +24,7 @@ WINDOWS_PER_EVENT = 60
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw event topic as a topic reader returns it."""
-    return read_topic(spark, Topic("events", path=folder, glob="topic_messages.parquet"))
+    return read_topic(spark, Topic("events", path=tables.table_path(folder, "topic_messages")))
 
 
 def topic_sink(spark: SparkSession, folder: str) -> DataFrame:

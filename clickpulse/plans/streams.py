@@ -9,7 +9,7 @@ checkpoint folder, so a job can be restarted from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import offsets as o
@@ -26,6 +26,9 @@ from clickpulse.streaming import landing as sl
 from clickpulse.streaming import steps as ss
 
 
+ROWS_PER_FILE = 1 << 33
+
+
 def _prepare(spark: SparkSession) -> None:
     use_utc(spark)
     prefer_disk_backed_state(spark)
@@ -91,21 +94,29 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def in_arrival_order(events: DataFrame) -> DataFrame:
+    """Adds ``arrival``: events of a table of files, by file name and then by row."""
+    placed = events.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file.
+    files = placed.select("_file").distinct().withColumn("_n", F.row_number().over(Window.orderBy("_file")) - 1)
+    arrival = (F.col("_n").cast("long") * F.lit(ROWS_PER_FILE) + F.col("_row")).alias("arrival")
+    return placed.join(files, "_file").select(*events.columns, arrival)
+
+
 def dropped_late_views(events: DataFrame, size_ms: int = HOUR, slide_ms: int = MINUTE) -> DataFrame:
     """Page views a zero-tolerance stream drops, and from which windows.
 
-    Events are taken in arrival order (the order of the table). The watermark
+    Events are taken in the order of their column ``arrival``. The watermark
     when an event arrives is the largest event time of any earlier event; a
     page view is dropped from each of its windows whose end is at most that
     watermark, and still counts in its open ones. Returns ``arrival, userid,
     itemid, timestamp, watermark, windowend``.
     """
-    arrived = events.select(*EVENT_COLUMNS, F.monotonically_increasing_id().alias("arrival"))
+    arrived = events.select(*EVENT_COLUMNS, "arrival")
     positioned = arrived.select(
         F.lit(0).alias("msg_partition"), F.col("arrival").alias("msg_offset"), "timestamp"
     )
-    # Each input split is one block: ids of a split share their high bits.
-    late = o.late_messages(positioned, block=1 << 33).select(
+    late = o.late_messages(positioned).select(
         F.col("msg_offset").alias("arrival"), F.col("max_before").alias("watermark")
     )
     views = page_views(arrived).join(late, "arrival")
@@ -120,7 +131,7 @@ def dropped_late_views(events: DataFrame, size_ms: int = HOUR, slide_ms: int = M
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Late page views of the event stream and the closed windows each is dropped from."""
-    return dropped_late_views(tables.behavior_events(spark, folder))
+    return dropped_late_views(in_arrival_order(tables.behavior_events(spark, folder)))
 
 
 def run_hot_items_job(spark: SparkSession, messages: DataFrame, run: str) -> DataFrame:

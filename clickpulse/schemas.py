@@ -36,14 +36,5 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# One physical line of a CSV history file.
-HISTORY_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
 PAGE_VIEW = "pv"
 OTHER_BEHAVIORS = ("fav", "cart", "buy")

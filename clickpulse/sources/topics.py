@@ -25,7 +25,6 @@ class Topic:
     name: str
     path: str | None = None
     servers: str | None = None
-    glob: str | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -63,10 +62,7 @@ def read_topic(
     """The whole topic as a batch DataFrame of topic-reader columns."""
     if topic.is_kafka:
         return _kafka_columns(_kafka_reader(spark.read, topic, starting_offsets, group_prefix).load())
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if topic.glob:
-        reader = reader.option("pathGlobFilter", topic.glob)
-    return reader.parquet(topic.path)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(topic.path)
 
 
 def stream_topic(
@@ -82,8 +78,6 @@ def stream_topic(
             _kafka_reader(spark.readStream, topic, starting_offsets, group_prefix).load()
         )
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if topic.glob:
-        reader = reader.option("pathGlobFilter", topic.glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(topic.path)

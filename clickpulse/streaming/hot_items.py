@@ -26,17 +26,24 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse.functions.times import event_time
 from clickpulse.operators.ranking import BOARD_SIZE, board_message, nest_boards, top_items
 from clickpulse.schemas import PAGE_VIEW
+from clickpulse.sources.tables import is_folder, table_path
 
 WINDOW = "1 hour"
 SLIDE = "1 minute"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table of a folder (``<folder>/<name>.parquet``) read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A Parquet table of a folder (``<folder>/<name>.parquet``) read as a stream.
+
+    A table stored as a folder of files is watched itself. For one stored as a
+    single file, which a stream can't watch, its folder is watched for that name.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def closed_window_counts(
@@ -101,16 +108,3 @@ def start_board_stream(
 def read_boards(spark: SparkSession, boards_path: str) -> DataFrame:
     """Boards written by :func:`start_board_stream`: ``windowend, value, batch_id, board``."""
     return spark.read.parquet(boards_path)
-
-
-def start_count_stream(events: DataFrame, path: str, checkpoint: str, delay: str = "0 seconds") -> StreamingQuery:
-    """Appends each closed window's item counts to a Parquet folder, exactly once."""
-    return (
-        closed_window_counts(events, delay=delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )

@@ -32,11 +32,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions.times import MS_PER_HOUR, MS_PER_MINUTE
 from clickpulse.operators.ranking import BOARD_SIZE, board_message, nest_boards, top_items
-from clickpulse.schemas import PAGE_VIEW
+from clickpulse.schemas import BOARD_ENTRY, PAGE_VIEW
+from clickpulse.sources.tables import is_folder
 
 
 def _progress(spark: SparkSession, root: str) -> DataFrame | None:
@@ -207,12 +209,17 @@ def start_step_board_stream(
 
 
 def read_boards(spark: SparkSession, root: str) -> DataFrame:
-    """Published boards: ``windowend, value, batch_id, board``."""
+    """Published boards: ``windowend, value, batch_id, board``; no rows before any window closed."""
+    if not is_folder(spark, f"{root}/boards"):
+        schema = T.StructType([T.StructField("windowend", T.LongType()), T.StructField("value", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("board", T.ArrayType(BOARD_ENTRY))])
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{root}/boards")
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """Published window counts: ``itemid, windowend, count``."""
+    if not is_folder(spark, f"{root}/counts"):
+        return spark.createDataFrame([], "itemid long, windowend long, count long")
     return spark.read.parquet(f"{root}/counts").select("itemid", "windowend", "count")
 
 

@@ -218,3 +218,38 @@ def test_boards_resumed_from_saved_offsets(spark, odd):
     want = pm.closed_board_messages(decoded)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_numbers_are_exact_or_zero(spark):
+    from clickpulse.functions.json_codec import coerce_long, parse_payload
+
+    want = {
+        "9223372036854775807": 9223372036854775807,
+        "9223372036854775808": 0,
+        "-9223372036854775808": -9223372036854775808,
+        "-9223372036854775809": 0,
+        '"9223372036854775808"': 0,
+        '"9007199254740993.0"': 9007199254740993,
+        '"1d"': 0,
+        '"0x10p0"': 0,
+        "-3.9": -3,
+        '" 12 "': 12,
+        "true": 1,
+        "null": 0,
+    }
+    rows = spark.createDataFrame([(k, f'{{"v": {k}}}') for k in want], "k string, json string")
+    assert dict(rows.select("k", coerce_long(parse_payload("json"), "v")).collect()) == want
+
+
+def test_year_and_month_of_any_time(spark):
+    import datetime
+
+    from clickpulse.functions.times import month_of, year_of
+
+    # The largest time there is, a nanosecond time read as milliseconds, and times around 1970.
+    rows = spark.createDataFrame([(t,) for t in (2**63 - 1, -(2**63), 1_740_000_000_000_000_000, -1, 0, 951_782_400_000)], "timestamp long")
+    got = {r[0]: (r[1], r[2]) for r in rows.select("timestamp", year_of(), month_of()).collect()}
+    for t, found in got.items():
+        cycle, day = divmod(t // 86_400_000, 146_097)
+        date = datetime.date(1970, 1, 1) + datetime.timedelta(day)
+        assert found == (date.year + 400 * cycle, date.month)

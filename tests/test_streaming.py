@@ -124,7 +124,7 @@ def test_landing_archives_every_accepted_message(spark, odd, job):
 def test_late_drops_only_closed_windows(spark):
     rows = [(1, 1, 1, "pv", B + 120000), (1, 2, 1, "pv", B + 1000), (1, 3, 1, "buy", B + 500)]
     events = spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1)
-    got = ps.dropped_late_views(events).collect()
+    got = ps.dropped_late_views(events.withColumn("arrival", F.monotonically_increasing_id())).collect()
     assert {r.itemid for r in got} == {2}
     assert sorted(r.windowend - B for r in got) == [60000, 120000]
 
@@ -148,3 +148,37 @@ def test_late_views_match_brute_force_in_table_order(spark, odd):
         latest = t if latest is None else max(latest, t)
     got = {(r.itemid, r.timestamp, r.watermark, r.windowend) for r in ps.stream_late_events(spark, odd).collect()}
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, odd, tmp_path_factory):
+    """The event and message tables as folders of several files of different sizes."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("behavior_events", "topic_messages"):
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        (folder / f"{name}.parquet").mkdir()
+        cuts = [0, table.num_rows // 10, table.num_rows // 3, table.num_rows]
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            pq.write_table(table.slice(a, b - a), folder / f"{name}.parquet" / f"part-{i}.parquet", coerce_timestamps="us")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ps.landing_job, ps.landing_parquet_job, ps.hot_items_job, ps.stream_item_view_counts, ps.stream_final_boards, ps.stream_leaderboard_json, ps.stream_watermark, ps.stream_late_events],
+)
+def test_tables_of_several_files_give_the_same_rows(spark, odd, split_tables, job):
+    drop = ["arrival"] if job is ps.stream_late_events else []
+    got, want = job(spark, split_tables).drop(*drop), job(spark, odd).drop(*drop)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_stream_gives_no_boards(spark, tmp_path):
+    spark.createDataFrame([], EVENT_SCHEMA).write.parquet(str(tmp_path / "behavior_events.parquet"))
+    assert ps.stream_final_boards(spark, str(tmp_path)).count() == 0
+    assert ps.stream_item_view_counts(spark, str(tmp_path)).count() == 0
