@@ -207,27 +207,34 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id", text
 
 def _find(texts: list[str], model: TagModel) -> list[tuple[list[Span], list[Span]]]:
     places = [(i, s) for i, t in enumerate(texts) for s in windows(t)]
-    tagged: dict[int, dict[int, int]] = {}
+    tagged: dict[int, np.ndarray] = {}
+    before = None
     for k in range(0, len(places), 1024):
         part = places[k : k + 1024]
         for (i, start), tags in zip(part, model.decode(np.array([encoded(texts[i], s) for i, s in part])), strict=True):
-            of_text = tagged.setdefault(i, {})
-            # The middle of a window wins over the edge of the one before it.
-            fresh = 0 if start not in of_text else STRIDE // 2
-            of_text.update((start + j, int(tags[j])) for j in range(fresh, min(WINDOW, len(texts[i]) - start)))
+            if i not in tagged:
+                tagged[i] = np.zeros(len(texts[i]), np.int8)
+            # Where two windows overlap, the first half of what they share is the earlier one's.
+            fresh = STRIDE // 2 if before == (i, start - STRIDE) else 0
+            end = min(WINDOW, len(texts[i]) - start)
+            tagged[i][start + fresh : start + end] = tags[fresh:end]
+            before = (i, start)
     out = []
     for i, text in enumerate(texts):
-        rules, runs = by_rule(text), []
-        for at, tag in sorted(tagged.get(i, {}).items()):
-            if tag and runs and runs[-1][0] == tag and runs[-1][2] == at:
-                runs[-1][2] = at + 1
-            elif tag:
-                runs.append([tag, at, at + 1])
-        added = [(LEARNED[tag - 1], a, b) for tag, a, b in runs if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= 7]
+        rules, added = by_rule(text), []
+        for tag, a, b in _runs(tagged[i]) if i in tagged else ():
+            if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= 7:
+                added.append((LEARNED[tag - 1], a, b))
         out.append((rules, apart(added, rules)))
     return out
 
 
+def _runs(tags: np.ndarray) -> list[tuple[int, int, int]]:
+    """Tag, start and end of each run of characters with the same tag other than 0."""
+    edges = np.flatnonzero(np.diff(tags, prepend=np.int8(0), append=np.int8(0))).tolist()
+    return [(int(tags[a]), a, b) for a, b in zip(edges, edges[1:], strict=False) if tags[a]]
+
+
 def find_personal_data(docs: DataFrame, model: TagModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id, spans``, each with its kind, place and whether a rule found it.
 

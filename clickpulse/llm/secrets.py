@@ -133,7 +133,7 @@ def labelled_findings(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             a = b - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[a:b])[0])
             x += [encoded(text, a, b), encoded(" " * MARGIN + text[a:b], MARGIN, MARGIN + b - a)]
             y += [True, True]
-        others = apart([("", *m.span()) for m in _TOKEN.finditer(text[:4_000])], found)
+        others = apart([("", *m.span()) for m in _TOKEN.finditer(text)], found)
         for _, a, b in others[:: max(1, len(others) // 4)]:
             x.append(encoded(text, a, b))
             y.append(False)

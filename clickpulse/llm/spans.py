@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -21,8 +23,15 @@ def in_order(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:
 
 
 def apart(found: list[Span], spans: list[Span]) -> list[Span]:
-    """The found spans that touch none of the others."""
-    return [f for f in found if all(f[2] <= s[1] or s[2] <= f[1] for s in spans)]
+    """The found spans that overlap none of the others."""
+    taken = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return [f for f in found if free(f[1], f[2])]
 
 
 def find_spans(
