@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, pii, secrets, spans, toxicity, warc
+from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, pii, sampling, secrets, spans, toxicity, warc
 
 WORDS = ["alpha", "beta", "gamma", "delta", "omega", "sigma", "kappa", "theta", "naïve", "Über"]
 
@@ -194,3 +195,30 @@ def test_secrets_and_personal_data_by_rule_and_by_model(spark):
     found = pii.find_personal_data(spark.createDataFrame(odd, "doc_id long, text string"), tagger)
     rows = {r["doc_id"]: r for r in spans.summary(found, pii.KINDS).collect()}
     assert [rows[1][f"n_{k}"] for k in pii.KINDS] == [1, 2, 0, 1] and rows[3]["n_card"] == 0
+
+
+def test_spans_apart_match_comparing_all():
+    rng = random.Random(3)
+    for _ in range(200):
+        found, others = ([("x", a, a + rng.randint(1, 9)) for a in rng.choices(range(60), k=n)] for n in (6, rng.randrange(5)))
+        assert spans.apart(found, others) == [f for f in found if not any(f[1] < o[2] and o[1] < f[2] for o in others)]
+
+
+def test_tag_runs_match_grouping():
+    tags = np.random.default_rng(4).integers(0, 3, 200).astype(np.int8)
+    runs, at = [], 0
+    for tag, group in itertools.groupby(tags.tolist()):
+        n = len(list(group))
+        runs += [(tag, at, at + n)] * (tag > 0)
+        at += n
+    assert pii._runs(tags) == runs and pii._runs(tags[:0]) == []
+
+
+def test_sample_does_not_depend_on_partitions(docs, nothing):
+    def drawn(table, rows):
+        return sampling.sample_texts(table, rows, F.length("text") > 0)
+
+    every = drawn(docs, 1_000)
+    assert sorted(every) == sorted(r["text"] for r in docs.collect() if r["text"] and len(r["text"]) <= 20_000)
+    assert drawn(docs, 5) == drawn(docs.repartition(7), 5) == every[:5]
+    assert drawn(nothing, 5) == []
