@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickpulse.schemas import TOPIC_SCHEMA
+from clickpulse.sources.tables import is_folder
 
 
 @dataclass(frozen=True)
@@ -83,12 +84,20 @@ def stream_topic(
     return reader.parquet(topic.path)
 
 
-def _as_messages(df: DataFrame) -> DataFrame:
-    """Outgoing rows with topic-reader columns; folder topics number messages by batch position."""
+def _next_offset(spark: SparkSession, topic: Topic) -> int:
+    """An offset above all that a folder topic holds."""
+    if not is_folder(spark, topic.path):
+        return 0
+    last = spark.read.schema(TOPIC_SCHEMA).parquet(topic.path).agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def _as_messages(df: DataFrame, first: int = 0) -> DataFrame:
+    """Outgoing rows with topic-reader columns; folder topics number messages by batch position, from ``first`` on."""
     cols = set(df.columns)
     return df.select(
         (F.col("msg_partition") if "msg_partition" in cols else F.spark_partition_id()).cast("int").alias("msg_partition"),
-        (F.col("msg_offset") if "msg_offset" in cols else F.monotonically_increasing_id()).cast("long").alias("msg_offset"),
+        (F.col("msg_offset") if "msg_offset" in cols else F.monotonically_increasing_id() + F.lit(first)).cast("long").alias("msg_offset"),
         F.current_timestamp().alias("msg_time"),
         F.col("value").cast("binary").alias("value"),
     )
@@ -105,7 +114,7 @@ def publish(df: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    _as_messages(df).write.mode("append").parquet(topic.path)
+    _as_messages(df, _next_offset(df.sparkSession, topic)).write.mode("append").parquet(topic.path)
 
 
 def publish_stream(df: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:

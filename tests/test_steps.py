@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import steps
 from clickpulse.plans.sql_statements import load_sql
+from clickpulse.session import new_run_dir
+from clickpulse.sources.topics import Topic, publish, read_topic, read_values
 from tests.conftest import assert_same_rows, duck_for
 
 
@@ -51,3 +53,12 @@ def test_format_times(spark):
     df = spark.createDataFrame([(1704070860000,), (1704070860120,), (0,)], "t long")
     got = [r[0] for r in df.select(format_report_time("t")).collect()]
     assert got == ["2024-01-01 01:01:00.0", "2024-01-01 01:01:00.12", "1970-01-01 00:00:00.0"]
+
+
+def test_messages_published_later_get_new_offsets(spark):
+    topic = Topic("twice", path=new_run_dir(spark, "twice"))
+    for values in (["a", "b"], ["c", "d", "e"]):
+        publish(spark.createDataFrame([(v,) for v in values], "value string"), topic)
+    messages = read_topic(spark, topic)
+    assert messages.select("msg_partition", "msg_offset").distinct().count() == 5
+    assert sorted(r["value"] for r in read_values(spark, topic).collect()) == list("abcde")
