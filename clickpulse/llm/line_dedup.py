@@ -1,7 +1,7 @@
 """Removal of lines that repeat an earlier line, by an exact set-similarity join.
 
-The tokens of a line are its five-word shingles. Ordered from rare to common,
-two lines that are similar enough share one of their first tokens, so only
+The tokens of a line are its five-word shingles; a shorter line has one token,
+made of all its words. Ordered from rare to common, two lines that are similar enough share one of their first tokens, so only
 lines that do are compared (prefix filter), and only if their lengths and what
 can still follow behind the shared tokens allow a match (length and positional
 filters). What remains is verified exactly. Of similar lines the first in the
@@ -26,8 +26,6 @@ from clickpulse.llm.shingles import BLOCK_BYTES, SHINGLE_WORDS, shingle_sets
 from clickpulse.session import new_run_dir
 
 SIMILARITY_PERCENT = 75
-# Shorter lines repeat by chance and are never removed.
-LEAST_WORDS = 5
 # Tokens ordered by their count; all others are rarer and come before them.
 COUNTED_TOKENS = 100_000
 COUNTED_FROM = 4
@@ -45,7 +43,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
         # A line break that ends a document opens an empty last line of that document.
         doc = np.repeat(np.arange(len(bounds) - 1), 1 + _breaks(text, bounds))
         number = np.arange(len(doc)) - np.searchsorted(doc, doc)
-        yield batch.column(0), doc, number, shingle_sets(text, np.append(starts, len(text)), SHINGLE_WORDS, LEAST_WORDS)
+        yield batch.column(0), doc, number, shingle_sets(text, np.append(starts, len(text)), SHINGLE_WORDS)
 
 
 def _breaks(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -91,7 +89,9 @@ def _described(common, percent: int):
                 if len(known):
                     at = np.minimum(np.searchsorted(known, t), len(known) - 1)
                     t = t[np.argsort(np.where(known[at] == t, rank[at], 0), kind="stable")]
-                prefixes.append(t[: len(t) - -(-len(t) * percent // 100) + 1])
+                # One token more or less already makes a very short set too different: only equal ones match.
+                first = len(t) - -(-len(t) * percent // 100) + 1 if 100 * len(t) >= percent * (len(t) + 1) else 0
+                prefixes.append(t[:first])
             offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -131,9 +131,9 @@ def repeated_lines(
 
     A line goes when ``100 * common >= percent * union`` holds for its tokens
     and those of any line before it, in the order of document id and line
-    number; lines of fewer than five words stay. Null ids come last in that
-    order. A null or empty text has one empty line, which stays. Rows that
-    repeat an id are taken as one document: a line number is removed from all
+    number. A line of fewer than five words is like another only if all its
+    words are equal; lines without words stay. Null ids come last in that
+    order. A null or empty text has one empty line. Rows that repeat an id are taken as one document: a line number is removed from all
     of them. An empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -147,7 +147,7 @@ def repeated_lines(
 
     # Lines with equal tokens take part once, at the place of the first of them.
     place = F.struct(F.col("doc").isNull().alias("late"), "doc", "line")
-    firsts = lines.groupBy("id").agg(F.min(place).alias("place"), F.max("n").alias("n"), F.max(F.size("keys")).alias("p"))
+    firsts = lines.groupBy("id").agg(F.min(place).alias("place"), F.max("n").alias("n"), F.max(F.size("keys")).alias("p"), F.count("*").alias("copies"))
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
     shared_keys(lines.withColumn("p", F.size("keys"))).write.parquet(f"{folder}/groups")
@@ -173,7 +173,7 @@ def repeated_lines(
     measured(possible(met, sizes, percent), tokens).where(alike).select("b").distinct().write.parquet(f"{folder}/second")
     removed = removed.unionAll(spark.read.parquet(f"{folder}/second")).select(F.col("b").alias("id"), F.lit(True).alias("gone"))
 
-    decided = firsts.select("id", "place").join(removed, "id", "left")
+    decided = firsts.select("id", "place", "copies").join(removed, "id", "left").where("gone OR copies > 1").drop("copies")
     gone = lines.select("doc", "line", "id").join(decided, "id").where(F.col("gone") | (place != F.col("place")))
     by_doc = gone.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed"))
     ids = docs.select(F.col(id_col).alias("id"))

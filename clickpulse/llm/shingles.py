@@ -63,11 +63,11 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mixed((total[end] - total[begin]) * down[begin]), np.searchsorted(begin, bounds)
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS, least: int = 1) -> list[np.ndarray]:
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, sorted.
 
     A text of fewer than ``size`` words has one shingle of all of them; a text
-    of fewer than ``least`` words has none.
+    without words has none.
     """
     words, first = word_hashes(data, bounds)
     n = len(words)
@@ -79,7 +79,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS
     for a, b in zip(first.tolist(), first[1:].tolist(), strict=False):
         if b - a >= size:
             sets.append(np.unique(rolled[a : b - size + 1]))
-        elif b - a >= least:
+        elif b > a:
             short = (words[a:b] * _ORDER_VALUES[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
             sets.append(mixed(np.array([short], np.uint64)))
         else:

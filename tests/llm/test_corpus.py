@@ -81,15 +81,21 @@ def test_repeated_lines_match_comparison_with_every_earlier_line(docs, nothing):
     for i in sorted(rows, key=lambda i: (i is None, i)):
         want[i] = []
         for n, line in enumerate((rows[i] or "").split("\n")):
-            if len(line.split()) >= 5:
-                tokens = shingles(line)
+            if tokens := shingles(line):
                 if any(similar(tokens, e) for e in earlier):
                     want[i].append(n)
                 earlier.append(tokens)
     assert {r[0]: r[1] for r in line_dedup.repeated_lines(docs).collect()} == want
+    assert want[34] == [0]
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_that_repeat_are_removed(spark):
+    rows = [(1, "Home\nAbout us\n\nfirst text"), (2, "home\nAbout  us\n\nus about\nHome"), (3, "About\nus")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: r[1] for r in found.collect()} == {1: [], 2: [0, 1, 4], 3: []}
+
+
 @pytest.mark.parametrize("pass_bytes", [8_000_000, 100])
 def test_benchmark_matches_equal_a_word_by_word_search(spark, docs, nothing, pass_bytes):
     texts = {r["doc_id"]: decontamination.words_of(r["text"]) for r in docs.collect()}
