@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import LOWER_WORDS, flat_text, small_batches
+from clickpulse.session import new_run_dir
 
 PHRASE_WORDS = 10
 # Words of documents that one index covers at most, but for a longer document.
@@ -256,8 +257,13 @@ def benchmark_matches(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + volume // pass_bytes
-    schema = FOUND.format(id=docs.schema[id_col].dataType.simpleString())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if passes > 1:
+        # Ids may repeat or be null: a stored number tells which findings belong to one row.
+        folder = new_run_dir(spark, "benchmark")
+        texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text").write.parquet(folder)
+        texts = spark.read.parquet(folder)
+    schema = FOUND.format(id=texts.schema["id"].dataType.simpleString())
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
@@ -269,12 +275,12 @@ def benchmark_matches(
         one = texts.mapInArrow(search, schema)
         found = one if found is None else found.unionAll(one)
     if passes > 1:
-        found = _merged(found)
+        found = _merged(found).withColumn("id", F.col("id.id"))
     return found.withColumnRenamed("id", id_col)
 
 
 def _merged(found: DataFrame) -> DataFrame:
-    """Brings together what several passes found in each document."""
+    """Brings together what several passes found in each row."""
     joined = """aggregate(
         array_sort(flatten(collect_list(spans))),
         cast(array() as array<struct<start:long,end:long>>),

@@ -118,6 +118,17 @@ def test_benchmark_matches_equal_a_word_by_word_search(spark, docs, nothing, pas
     assert decontamination.benchmark_matches(nothing, bench).count() == 0
 
 
+def test_benchmark_passes_keep_rows_apart(spark):
+    phrase = " ".join(made_up_text(50, 12).split())
+    rows = [(1, phrase), (1, "clean text"), (1, "clean text"), (None, f"x {phrase}"), (None, "clean")]
+    bench = spark.createDataFrame([(i, made_up_text(i, 12)) for i in (50, 51, 52)], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), bench, pass_bytes=100)
+    got = [(r["doc_id"], r["n_words"], [tuple(s) for s in r["spans"]]) for r in found.collect()]
+    size = len(decontamination.words_of(phrase))
+    want = [(1, size, [(0, size)]), (1, 2, []), (1, 2, []), (None, size + 1, [(1, size + 1)]), (None, 1, [])]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_packing_keeps_every_token_and_wastes_little(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
