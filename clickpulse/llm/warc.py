@@ -11,12 +11,14 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import flat_text
+from clickpulse.session import new_run_dir
 
 VERSION = b"WARC/1.1\r\n"
 GZIP_MARK = b"\x1f\x8b"
@@ -28,8 +30,8 @@ FILE_RECORDS = 1_000
 CHUNK_BYTES = 8_192
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-SEGMENTS = "record_id string, kind string, uri string, digest string, refers_to string, number int, total long, block binary"
-PAYLOADS = "record_id string, kind string, uri string, digest string, refers_to string, payload binary, whole boolean"
+SEGMENTS = "record_id string, kind string, uri string, digest string, refers_to string, page string, number int, total long, block binary"
+PAYLOADS = "record_id string, kind string, uri string, digest string, refers_to string, page string, payload binary, whole boolean"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -40,54 +42,57 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def page_records(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", least_bytes: int = 0) -> DataFrame:
-    """One record to write per page: ``id, uri, payload, digest, refers_to``.
+    """One record to write per page: ``record, id, uri, payload, digest, refers_to``.
 
-    Of pages with equal payloads of at least ``least_bytes`` bytes the one with
-    the largest id keeps it; ``refers_to`` of the others names that page. A
-    null payload is an empty one. A page without id never revisits.
+    ``record`` is unique, whatever the ids. Of pages with equal payloads of at
+    least ``least_bytes`` bytes the one with the largest id keeps it;
+    ``refers_to`` of the others names its record. A null payload is an empty
+    one. A page without id never revisits.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     uri = F.col("url") if "url" in pages.columns else F.lit(None).cast("string")
-    rows = pages.select(F.col(id_col).alias("id"), uri.alias("uri"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
+    # Stored, so that a page has the same record name wherever it is read.
+    folder = new_run_dir(pages.sparkSession, "pages")
+    named = pages.select(F.expr("uuid()").alias("record"), F.col(id_col).alias("id"), uri.alias("uri"), payload.alias("payload"), base32_sha1(payload).alias("digest"))
+    named.write.option("compression", "zstd").parquet(folder)
+    rows = pages.sparkSession.read.parquet(folder)
     shared = (
-        rows.where(F.length("payload") >= least_bytes)
+        (rows.where(F.length("payload") >= least_bytes) if least_bytes else rows)
         .groupBy("digest")
-        .agg(F.max("id").alias("keeper"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("id", "record")).alias("keeper"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return rows.join(shared, "digest", "left").select(
-        "id", "uri", "payload", "digest", F.when(F.col("keeper") != F.col("id"), F.col("keeper")).alias("refers_to")
+        "record", "id", "uri", "payload", "digest", F.when(F.col("keeper.id") != F.col("id"), F.col("keeper.record")).alias("refers_to")
     )
 
 
-def page_of(record: Column) -> Column:
-    """The page id, as text, of a record id that `write_archives` gave."""
-    return F.regexp_extract(record, "^<urn:page:(.*)>$", 1)
-
-
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per archived page: ``page, payload_bytes, payload_digest, record_type, refers_to``.
 
     Pages are ids as text. Length and digest are those of the payload as read
-    back; a revisit has those of the page it refers to.
+    back; a revisit has those of the page it refers to. Pages that repeat an
+    id, or have none, each give a row.
     """
     read = reassemble(read_segments(spark, folder)).select(
-        page_of(F.col("record_id")).alias("page"),
+        "record_id",
+        "page",
         F.length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"),
         F.col("kind").alias("record_type"),
-        page_of(F.col("refers_to")).alias("refers_to"),
+        "refers_to",
     )
     stored = f"{folder}-index"
-    read.dropDuplicates(["page", "payload_digest"]).write.parquet(stored)
-    pages = spark.read.parquet(stored)
-    full = pages.where("record_type = 'response'").select(F.col("page").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = pages.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return pages.where("record_type = 'response'").unionByName(revisits.join(full, "refers_to", "left"))
+    read.write.parquet(stored)
+    records = spark.read.parquet(stored)
+    full = records.where("record_type = 'response'")
+    kept = full.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest", F.col("page").alias("origin"))
+    revisits = records.where("record_type = 'revisit'").select("page", "record_type", "refers_to").join(kept, "refers_to", "left")
+    return full.drop("record_id").unionByName(revisits.drop("refers_to").withColumnRenamed("origin", "refers_to"))
 
 
-def _record_name(id_: object) -> str:
-    return f"<urn:page:{id_}>"
+def _record_name(record: str) -> str:
+    return f"<urn:uuid:{record}>"
 
 
 def _head(fields: dict[str, object]) -> bytes:
@@ -117,9 +122,13 @@ def unchunked(body: bytes) -> bytes:
         parts.append(part)
 
 
-def _records_of(id_: object, uri: str | None, payload: bytes, digest: str, refers_to: object, segment_bytes: int) -> Iterator[bytes]:
-    name = _record_name(id_)
-    about = {"WARC-Target-URI": uri or None, "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http;msgtype=response"}
+def _records_of(
+    record: str, id_: object, uri: str | None, payload: bytes, digest: str, refers_to: str | None, segment_bytes: int
+) -> Iterator[bytes]:
+    name = _record_name(record)
+    # Quoted, so that blanks and line breaks of an id survive in a header.
+    page = None if id_ is None else quote(str(id_))
+    about = {"WARC-Page-ID": page, "WARC-Target-URI": uri or None, "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http;msgtype=response"}
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     if refers_to is not None:
         same = {"WARC-Type": "revisit", "WARC-Record-ID": name, "WARC-Refers-To": _record_name(refers_to), "WARC-Profile": SAME_PAYLOAD}
@@ -183,14 +192,15 @@ def parse_archive(data: bytes) -> Iterator[tuple]:
             f.get("warc-target-uri"),
             f.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             f.get("warc-refers-to"),
+            unquote(f["warc-page-id"]) if "warc-page-id" in f else None,
             int(f["warc-segment-number"]) if "warc-segment-number" in f else None,
             int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None,
             data[begin:at],
         )
 
 
-_SEGMENT_TYPES = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
-_SEGMENT_NAMES = ["record_id", "kind", "uri", "digest", "refers_to", "number", "total", "block"]
+_SEGMENT_TYPES = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
+_SEGMENT_NAMES = ["record_id", "kind", "uri", "digest", "refers_to", "page", "number", "total", "block"]
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,26 +223,26 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
 def reassemble(segments: DataFrame) -> DataFrame:
     """Whole payloads from records and their continuations.
 
-    Returns ``record_id, kind, uri, digest, refers_to, payload, whole``. Segments
-    are gathered by the record they continue and joined in order of their
+    Returns ``record_id, kind, uri, digest, refers_to, page, payload, whole``.
+    Segments are gathered by the record they continue and joined in order of their
     number. ``whole`` is false, and the payload null, where a segment is
     missing, the total length differs or the chunked framing is broken; a
     segment that occurs twice counts once. Records in one piece are not
     shuffled, and come back as often as they were written.
     """
-    single = segments.where("number IS NULL").select(*_SEGMENT_NAMES[:5], "block", F.lit(True).alias("complete"))
+    single = segments.where("number IS NULL").select(*_SEGMENT_NAMES[:6], "block", F.lit(True).alias("complete"))
     joined = F.expr("array_join(transform(parts, p -> cast(p.block AS string)), '')").cast("binary")
     several = (
         segments.where("number IS NOT NULL")
         .groupBy("record_id")
         .agg(
-            F.min(F.when(F.col("number") == 1, F.struct("kind", "uri", "digest", "refers_to"))).alias("first"),
+            F.min(F.when(F.col("number") == 1, F.struct("kind", "uri", "digest", "refers_to", "page"))).alias("first"),
             F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"),
             F.max("total").alias("total"),
         )
         .select("record_id", "first.*", joined.alias("block"), "total", "parts")
         .select(
-            *_SEGMENT_NAMES[:5],
+            *_SEGMENT_NAMES[:6],
             "block",
             F.expr("coalesce(length(block) = total AND element_at(parts, -1).number = size(parts), false)").alias("complete"),
         )
@@ -241,12 +251,12 @@ def reassemble(segments: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = []
-            for kind, block, complete in zip(*(batch.column(i).to_pylist() for i in (1, 5, 6)), strict=True):
+            for kind, block, complete in zip(*(batch.column(i).to_pylist() for i in (1, 6, 7)), strict=True):
                 payloads.append(_payload(block) if complete and kind != "revisit" else None)
             kinds = batch.column(1).to_pylist()
             intact = pa.array([p is not None or k == "revisit" for p, k in zip(payloads, kinds, strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(payloads, pa.binary()), intact], names=[*_SEGMENT_NAMES[:5], "payload", "whole"]
+                [*batch.columns[:6], pa.array(payloads, pa.binary()), intact], names=[*_SEGMENT_NAMES[:6], "payload", "whole"]
             )
 
     return single.unionAll(several).mapInArrow(run, PAYLOADS)

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out accuracy, on rows made up here."""
 
+import base64
 import hashlib
 import itertools
 import os
@@ -157,15 +158,26 @@ def test_archives_give_back_every_page(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = str(tmp_path / "warc")
     warc.write_archives(warc.page_records(pages), folder, segment_bytes=700, file_records=5)
-    whole = {r["record_id"]: r for r in warc.reassemble(warc.read_segments(spark, folder)).collect()}
+    whole = {r["page"]: r for r in warc.reassemble(warc.read_segments(spark, folder)).collect()}
     assert all(r["whole"] for r in whole.values())
     assert {k: bytes(r["payload"]).decode() for k, r in whole.items() if r["payload"] is not None} == {
-        f"<urn:page:{i}>": t or "" for i, _, t in rows if i not in (1, 3)
+        None if i is None else str(i): t or "" for i, _, t in rows if i not in (1, 3)
     }
     got = {r["page"]: r for r in warc.archived_pages(spark, folder).collect()}
     assert got["1"]["refers_to"] == "2" and got["1"]["payload_bytes"] == 4 and got["3"]["refers_to"] == "5"
     cut = warc.read_segments(spark, folder).where("number is null or number != 2")
-    assert [r["record_id"] for r in warc.reassemble(cut).where("not whole").collect()] == ["<urn:page:4>"]
+    assert [r["page"] for r in warc.reassemble(cut).where("not whole").collect()] == ["4"]
+
+
+def test_pages_with_repeated_or_missing_ids_stay_apart(spark, tmp_path):
+    long = [made_up_text(i, 300) for i in range(4)]
+    rows = [(None, long[0]), (None, long[1]), ("9 ", long[2]), ("9 ", long[3]), (None, "short"), (None, "short"), ("1", long[2])]
+    folder = str(tmp_path / "warc")
+    warc.write_archives(warc.page_records(spark.createDataFrame(rows, "page_id string, html string")), folder, segment_bytes=700)
+    size, digest = (lambda t: len(t.encode())), lambda t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()
+    want = [(i, size(t), digest(t), "revisit" if i == "1" else "response", "9 " if i == "1" else None) for i, t in rows]
+    got = warc.archived_pages(spark, folder).select("page", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
 def test_language_is_told_on_texts_kept_back(spark):
