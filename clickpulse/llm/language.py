@@ -4,13 +4,13 @@ For every language a suffix automaton is built over a sample of labelled text.
 A document is then parsed against each automaton: from where it stands, take
 the longest stretch that occurs in the sample, count one phrase, go on behind
 it. Text of the same language falls into few long phrases. Phrases are
-normalised to bits per character, so samples of different length compare, and
-the language with the fewest wins.
+normalised to bits per byte, so samples of different length compare, and
+the language with the fewest wins. Texts are parsed as UTF-8 bytes, so that any
+number of letters and scripts fits into small tables of moves.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,37 +25,41 @@ UNKNOWN = "und"
 # What is learned from each language: at most so many rows and characters.
 SAMPLE_ROWS = 200
 SAMPLE_CHARS = 40_000
-# Longest row that a sample takes, so that one document can't fill it.
+# What a sample takes of one row at most, so that one document can't fill it.
 SAMPLE_ROW_CHARS = 4_000
-MOST_LETTERS = 120
-# Documents are parsed in stretches of this many characters.
+# Documents are parsed in stretches of this many bytes.
 STRETCH = 512
-NO_LETTER, SPACE = 0, 1
+NOT_SAMPLED, SPACE = 0, 0x20
 
 
 @dataclass
 class Parser:
     """One language: its automaton as a table of moves, and the bits that a phrase costs.
 
+    ``symbols_of`` numbers the bytes that its sample holds; others are ``NOT_SAMPLED``.
     ``moves[state * symbols + symbol]`` is twice the offset of the next state,
     plus one where the phrase ended and the symbol begins a new one.
     """
 
     language: str
+    symbols_of: np.ndarray
     moves: np.ndarray
     phrase_bits: float
 
 
 @dataclass
 class LanguageModel:
-    codes: np.ndarray
-    symbols: int
+    folded: np.ndarray
     parsers: list[Parser]
 
 
-def _fold(char: str) -> str:
-    """A letter in lower case; anything else is a space."""
-    return char.lower()[:1] if char.isalpha() else " "
+def _folded_points() -> np.ndarray:
+    """For every code point its letter in lower case; anything else is a space."""
+    folded = np.full(0x110000, SPACE, np.uint32)
+    for point, char in enumerate(map(chr, range(0x110000))):
+        if char.isalpha():
+            folded[point] = ord(char.lower()[0])
+    return folded
 
 
 def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
@@ -89,40 +93,37 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
 
 def learn(samples: dict[str, list[str]]) -> LanguageModel:
     """Builds an automaton from the sample texts of each language."""
-    letters = Counter(_fold(c) for texts in samples.values() for t in texts for c in t)
-    letters.pop(" ", None)
-    known = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:MOST_LETTERS])}
-    codes = np.zeros(0x10000, np.uint8)
-    for point in range(0x10000):
-        folded = _fold(chr(point))
-        codes[point] = SPACE if folded == " " else known.get(folded, NO_LETTER)
-    symbols = len(known) + 2
+    folded = _folded_points()
     parsers = []
     for language, texts in sorted(samples.items()):
-        sample = [s for t in texts for s in (*_squeezed(_symbols(t, codes)).tolist(), SPACE)]
-        table = suffix_automaton(sample, symbols)
-        table[:, NO_LETTER] = -1
+        sample = np.array([b for t in texts for b in (*_letters(t, folded).tolist(), SPACE)], np.uint8)
+        held = np.unique(sample)
+        symbols_of = np.full(256, NOT_SAMPLED, np.uint8)
+        symbols_of[held] = np.arange(1, len(held) + 1)
+        symbols = len(held) + 1
+        table = suffix_automaton(symbols_of[sample].tolist(), symbols)
         ended = table < 0
         start = np.maximum(table[0], 0)
         after = np.where(ended, start[None, :], table).astype(np.int64) * symbols
-        parsers.append(Parser(language, (2 * after + ended).astype(np.int32).ravel(), float(np.log2(len(sample) + 2))))
-    return LanguageModel(codes, symbols, parsers)
+        parsers.append(Parser(language, symbols_of, (2 * after + ended).astype(np.int32).ravel(), float(np.log2(len(sample) + 2))))
+    return LanguageModel(folded, parsers)
 
 
-def _symbols(text: str, codes: np.ndarray) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    return np.where(points < 0x10000, codes[np.minimum(points, 0xFFFF)], NO_LETTER).astype(np.uint8)
+def _letters(text: str, folded: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of the text in lower case, with one space between words."""
+    points = _squeezed(folded[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)])
+    return np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
-def _squeezed(symbols: np.ndarray) -> np.ndarray:
+def _squeezed(points: np.ndarray) -> np.ndarray:
     """One space for each run of characters that aren't letters."""
-    space = symbols == SPACE
-    return symbols[~(space & np.concatenate(([True], space[:-1])))] if len(symbols) else symbols
+    space = points == SPACE
+    return points[~(space & np.concatenate(([True], space[:-1])))] if len(points) else points
 
 
 def phrase_bits(texts: list[str], model: LanguageModel) -> np.ndarray:
-    """Bits per character of each text (row) under each language (column)."""
-    parts = [_squeezed(_symbols(t, model.codes)) for t in texts]
+    """Bits per byte of each text (row) under each language (column)."""
+    parts = [_letters(t, model.folded) for t in texts]
     sizes = np.array([len(p) for p in parts], np.int64)
     lanes = -(-sizes // STRETCH)
     owner = np.repeat(np.arange(len(texts)), lanes)
@@ -139,12 +140,13 @@ def phrase_bits(texts: list[str], model: LanguageModel) -> np.ndarray:
     going = len(order) - np.searchsorted(np.sort(length), np.arange(STRETCH), side="right")
     bits = np.zeros((len(texts), len(model.parsers)))
     for k, parser in enumerate(model.parsers):
+        symbols = parser.symbols_of[columns]
         state = np.zeros(len(order), np.int32)
         phrases = np.ones(len(order), np.int32)
         for step, n in enumerate(going.tolist()):
             if not n:
                 break
-            move = parser.moves[state[:n] + columns[step, :n]]
+            move = parser.moves[state[:n] + symbols[step, :n]]
             phrases[:n] += move & 1
             state[:n] = move >> 1
         total = np.bincount(owner[order], phrases, minlength=len(texts))
@@ -185,15 +187,16 @@ def labelled_sample(
     chars: int = SAMPLE_CHARS,
     row_chars: int = SAMPLE_ROW_CHARS,
 ) -> dict[str, list[str]]:
-    """Up to ``rows`` whole texts and about ``chars`` characters for each label.
+    """Up to ``rows`` texts and about ``chars`` characters for each label.
 
+    Of a text longer than ``row_chars`` characters its beginning is taken.
     Rows are taken in the order of a hash of their id, so the same table gives
     the same sample however it is split.
     """
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
     picked = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .where(F.col("lang").isNotNull() & F.length("text").between(1, row_chars))
+        docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, row_chars).alias("text"), F.col(lang_col).alias("lang"))
+        .where(F.col("lang").isNotNull() & (F.length("text") > 0))
         .withColumn("turn", F.row_number().over(drawn))
         .where(F.col("turn") <= rows)
         .orderBy("lang", "turn")

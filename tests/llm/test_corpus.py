@@ -191,6 +191,20 @@ def test_language_is_told_on_texts_kept_back(spark):
     assert all(found[i] == ("und", 0.0) for i in (50, 51, 52)) and all(0 <= s <= 1 for _, s in found.values())
 
 
+def test_languages_of_many_letters_are_told_apart(spark):
+    # Made-up languages: letters drawn from parts of the Chinese and Korean blocks, and from a rare script.
+    rng = random.Random(11)
+    first = {"aa": 0x4E00, "bb": 0x7000, "cc": 0xAC00, "dd": 0x20000}
+    text = lambda lang, n: " ".join("".join(chr(first[lang] + rng.randrange(300)) for _ in range(3)) for _ in range(n))
+    rows = [(i, text(lang, 40 * (1 + k)), lang) for k, lang in enumerate(first) for i in range(10 * k, 10 * k + 10)]
+    rows.append((99, "nur lange Texte " * 400, "ee"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(language.labelled_sample(table))
+    asked = [(i, text(lang, 12), lang) for i, lang in enumerate([*first] * 10)] + [(99, "lange Texte", "ee")]
+    found = language.identify_language(spark.createDataFrame(asked, table.schema), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, _, lang in asked}
+
+
 def test_severity_rises_with_abuse(spark):
     rng = random.Random(6)
     bad = ["vile", "rotten", "foul"]  # made-up abuse
