@@ -1,8 +1,8 @@
 """Leaked credentials, by rules and by a convolutional network over candidates.
 
 Rules find assignments, access keys and long hexadecimal strings. Every other
-long token that holds a digit is a candidate: a small network reads it with
-the text around it and says how likely it is a secret. The network learns from
+token of twelve or more characters is a candidate: a small network reads it with
+the text on both sides and says how likely it is a secret. The network learns from
 labelled findings; its scores are calibrated on findings kept back, and the
 threshold is the highest that still finds the demanded share of those.
 """
@@ -23,18 +23,20 @@ KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
 SAMPLE_ROWS = 1_500
 RECALL = 0.95
+LEAST_CHARS = 12
 WINDOW, MARGIN, WIDTH, FILTERS, SYMBOLS = 72, 16, 5, 24, 12
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 # A run that is long enough from its first character on is what remains of all runs.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# "=" ends a candidate as padding; before it, it would be the end of a name.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]+=*")
 _TOKEN = re.compile(r"[^\s\"'=:,;]{6,}")
 
 
 def by_rule(text: str) -> list[Span]:
-    found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12] if "=" in text or ":" in text else []
+    found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST_CHARS] if "=" in text or ":" in text else []
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
@@ -44,16 +46,28 @@ for _n, _chars in enumerate(("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "AB
     _CLASS[[ord(c) for c in _chars]] = _n
 
 
-def encoded(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a candidate's surroundings; those of the candidate itself come as a second alphabet."""
-    first = start - MARGIN
-    window = text[max(0, first) : first + WINDOW]
-    points = np.frombuffer(window.encode("utf-32-le", "replace"), np.uint32)
-    out = np.full(WINDOW, 2 * SYMBOLS, np.int64)
-    at = max(0, -first)
-    out[at : at + len(points)] = np.where(points < 128, _CLASS[np.minimum(points, 127)], SYMBOLS - 1)
-    out[MARGIN : min(WINDOW, MARGIN + end - start)] += SYMBOLS
-    return out
+def candidates(text: str) -> list[Span]:
+    """Tokens that may be secrets, without the full stops behind them."""
+    found = ((m.start(), m.start() + len(m[0].rstrip("."))) for m in _CANDIDATE.finditer(text) if len(m[0]) >= LEAST_CHARS)
+    return [(LEARNED, a, b) for a, b in found if b - a >= LEAST_CHARS]
+
+
+def encoded(text: str, start: int, end: int) -> list[np.ndarray]:
+    """Windows of character classes that cover a candidate and the text on both sides.
+
+    Characters of the candidate itself come as a second alphabet. One window
+    holds a candidate of up to ``WINDOW - 2 * MARGIN`` characters, longer ones take several.
+    """
+    windows = []
+    for first in range(start - MARGIN, max(end, start + 1) - MARGIN, WINDOW - 2 * MARGIN):
+        window = text[max(0, first) : first + WINDOW]
+        points = np.frombuffer(window.encode("utf-32-le", "replace"), np.uint32)
+        out = np.full(WINDOW, 2 * SYMBOLS, np.uint8)
+        at = max(0, -first)
+        out[at : at + len(points)] = np.where(points < 128, _CLASS[np.minimum(points, 127)], SYMBOLS - 1)
+        out[max(0, start - first) : min(WINDOW, end - first)] += SYMBOLS
+        windows.append(out)
+    return windows
 
 
 @dataclass
@@ -117,7 +131,7 @@ def fit(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 6, s
         gap = 1 / (1 + np.exp(-np.clip(m.slope * s + m.shift, -50, 50))) - truth
         m.slope, m.shift = max(0.01, m.slope - 0.1 * float((gap * s).mean())), m.shift - 0.1 * float(gap.mean())
     found = np.sort(m.chances(x[kept][y[kept]]))
-    m.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
+    m.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 0.5
     return m
 
 
@@ -131,12 +145,12 @@ def labelled_findings(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = by_rule(text)
         for _, a, b in found:
             a = b - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[a:b])[0])
-            x += [encoded(text, a, b), encoded(" " * MARGIN + text[a:b], MARGIN, MARGIN + b - a)]
-            y += [True, True]
+            x += encoded(text, a, b) + encoded(" " * MARGIN + text[a:b], MARGIN, MARGIN + b - a)
+        y += [True] * (len(x) - len(y))
         others = apart([("", *m.span()) for m in _TOKEN.finditer(text)], found)
         for _, a, b in others[:: max(1, len(others) // 4)]:
-            x.append(encoded(text, a, b))
-            y.append(False)
+            x += encoded(text, a, b)
+        y += [False] * (len(x) - len(y))
     return np.array(x).reshape(-1, WINDOW), np.array(y, bool)
 
 
@@ -147,9 +161,14 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id", text
 
 def _find(texts: list[str], model: SecretModel) -> list[tuple[list[Span], list[Span]]]:
     rules = [by_rule(t) for t in texts]
-    others = [apart([(LEARNED, *m.span()) for m in _CANDIDATE.finditer(t) if any(map(str.isdigit, m[0]))], r) for t, r in zip(texts, rules, strict=True)]
-    windows = [encoded(t, a, b) for t, o in zip(texts, others, strict=True) for _, a, b in o]
-    secret = np.concatenate([model.chances(np.array(windows[i : i + 512])) >= model.threshold for i in range(0, len(windows), 512)]) if windows else []
+    others = [apart(candidates(t), r) for t, r in zip(texts, rules, strict=True)]
+    parts = [encoded(t, a, b) for t, o in zip(texts, others, strict=True) for _, a, b in o]
+    windows = [w for p in parts for w in p]
+    secret = []
+    if windows:
+        chances = np.concatenate([model.chances(np.array(windows[i : i + 512])) for i in range(0, len(windows), 512)])
+        # A candidate is as likely a secret as its likeliest window.
+        secret = np.maximum.reduceat(chances, np.cumsum([0, *map(len, parts[:-1])])) >= model.threshold
     verdict = iter(secret)
     return [(r, [s for s in o if next(verdict)]) for r, o in zip(rules, others, strict=True)]
 

@@ -240,6 +240,26 @@ def test_secrets_and_personal_data_by_rule_and_by_model(spark):
     assert [rows[1][f"n_{k}"] for k in pii.KINDS] == [1, 2, 0, 1] and rows[3]["n_card"] == 0
 
 
+def test_every_long_token_is_judged_as_a_whole():
+    # Credentials made up for this test.
+    tokens = ["abcdefghijkl", "Qx7-Qx7-Qx7-Q", "k.l.m.n.o.p.q", "Zz9+" * 40 + "=="]
+    text = "pwd=" + " auth:".join(tokens) + ". short"
+    always = secrets.SecretModel(np.zeros((secrets.WIDTH, 25, secrets.FILTERS)), np.zeros(secrets.FILTERS), np.zeros(2 * secrets.FILTERS + 1), threshold=0.0)
+    [(_, found)] = secrets._find([text], always)
+    assert [text[a:b] for _, a, b in found] == tokens
+    _, a, b = found[-1]
+    plain = np.array(secrets.encoded(text, a, b))
+    for place in (a - 5, a + 2, a + 90, b - 4, b + 5):
+        assert (np.array(secrets.encoded(text[:place] + "@" + text[place + 1 :], a, b)) != plain).any()
+
+
+def test_threshold_finds_the_demanded_share():
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 24, (2_000, secrets.WINDOW)).astype(np.uint8), rng.random(2_000) < 0.2
+    model = secrets.fit(x, y, epochs=1)
+    assert np.mean(model.chances(x[y]) >= model.threshold) > 0.9
+
+
 def test_spans_apart_match_comparing_all():
     rng = random.Random(3)
     for _ in range(200):
