@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, pii, secrets, spans, toxicity, warc
+from clickpulse.llm import collocations, decontamination, exact_dedup, jaccard_join, language, line_dedup, packing, pii, secrets, spans, toxicity, warc
 from clickpulse.session import new_run_dir
 from clickpulse.sources.tables import read_table
 
@@ -96,3 +96,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of what rules find, and all spans."""
     docs = read_table(spark, folder, "documents")
     return spans.summary(pii.find_personal_data(docs, pii.learn(docs)), pii.KINDS)
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
