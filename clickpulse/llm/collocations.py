@@ -38,7 +38,7 @@ NO_LANGUAGE = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\f\r"
 BLANKS = " \t"
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 # The filter of frequent pairs takes 16 bits a pair, up to 32 MB. Beyond that it
 # lets more rare pairs through, which costs time but changes no count.
 BITS_PER_PAIR = 16
