@@ -44,25 +44,30 @@ def utc_date(c: Column | str = "timestamp") -> Column:
 DAYS_IN_CYCLE = 146_097
 
 
-def _floor_div(c: Column, size: int) -> Column:
+def floor_div(c: Column, size: int) -> Column:
     """Whole-number quotient rounded toward minus infinity, exact for every BIGINT."""
     n = F.lit(size).cast("long")
     return F.call_function("div", c, n) - F.when(c % n < 0, 1).otherwise(0)
 
 
+def day_start(c: Column | str = "timestamp") -> Column:
+    """The start of an instant's UTC day in epoch ms."""
+    return floor_div(_col(c), MS_PER_DAY) * MS_PER_DAY
+
+
 def _date_in_cycle(days: Column) -> Column:
     return F.date_from_unix_date(F.pmod(days, F.lit(DAYS_IN_CYCLE)).cast("int"))
 
 
 def year_of(c: Column | str = "timestamp") -> Column:
     """The UTC year of an epoch-millisecond instant, as INT, for every BIGINT."""
-    days = _floor_div(_col(c), MS_PER_DAY)
-    return (F.year(_date_in_cycle(days)) + 400 * _floor_div(days, DAYS_IN_CYCLE)).cast("int")
+    days = floor_div(_col(c), MS_PER_DAY)
+    return (F.year(_date_in_cycle(days)) + 400 * floor_div(days, DAYS_IN_CYCLE)).cast("int")
 
 
 def month_of(c: Column | str = "timestamp") -> Column:
     """The UTC month (1 to 12) of an epoch-millisecond instant, as INT, for every BIGINT."""
-    return F.month(_date_in_cycle(_floor_div(_col(c), MS_PER_DAY)))
+    return F.month(_date_in_cycle(floor_div(_col(c), MS_PER_DAY)))
 
 
 def bucket_floor(c: Column | str, size_ms: int) -> Column:

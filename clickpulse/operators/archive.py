@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.schemas import EVENT_COLUMNS, PAGE_VIEW
+from clickpulse.functions.times import day_start
+from clickpulse.schemas import EVENT_COLUMNS, OTHER_BEHAVIORS, PAGE_VIEW
 from clickpulse.sources.lake import archive_directory
 
 
@@ -52,3 +53,34 @@ def run_overlap(archived: DataFrame) -> DataFrame:
         )
         .where(F.col("runs") >= 2)
     )
+
+
+def without_replays(archived: DataFrame) -> DataFrame:
+    """``*event fields, copies``: events of all runs, those that a later run archived again counted once.
+
+    An event that a run holds several times was delivered several times, so each
+    is kept as often as it occurs in the run that holds it most often.
+    """
+    per_run = archived.groupBy(*EVENT_COLUMNS, "job_start").agg(F.count("*").alias("_copies"))
+    return per_run.groupBy(*EVENT_COLUMNS).agg(F.max("_copies").alias("copies"))
+
+
+def repeated(events: DataFrame) -> DataFrame:
+    """Every event as many times as its ``copies`` say."""
+    return events.select(*EVENT_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*EVENT_COLUMNS)
+
+
+def daily_totals(events: DataFrame) -> DataFrame:
+    """``day, itemid, events, page_views, favs, carts, buys, users`` of events with ``copies``.
+
+    ``day`` is the start of a UTC day in epoch ms.
+    """
+    def copies_of(behavior: str):
+        return F.sum(F.when(F.col("behavior") == behavior, F.col("copies")).otherwise(0))
+
+    return events.groupBy(day_start().alias("day"), "itemid").agg(
+        F.sum("copies").alias("events"),
+        copies_of(PAGE_VIEW).alias("page_views"),
+        *[copies_of(behavior).alias(f"{behavior}s") for behavior in OTHER_BEHAVIORS],
+        F.count_distinct("userid").alias("users"),
+    )

@@ -9,6 +9,7 @@ from clickpulse.operators.messages import encode_events
 from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.session import new_run_dir, use_utc
 from clickpulse.sources import lake, tables
+from clickpulse.sources.daily_totals import DailyTotals
 from clickpulse.sources.topics import Topic, publish, read_values
 
 # Fixed launch time used when a job is run over the tables without one.
@@ -93,3 +94,18 @@ def archive_replay(spark: SparkSession, folder: str, job_start: int | None = Non
     topic = Topic("events", path=new_run_dir(spark, "replay-topic"))
     publish(encode_events(rows), topic)
     return read_values(spark, topic)
+
+
+def archive_compact(spark: SparkSession, folder: str, job_start: int = DEFAULT_JOB_START) -> DataFrame:
+    """Merge the archive's overlapping runs into a new one without replayed events."""
+    events = a.repeated(a.without_replays(tables.lake_events(spark, folder)))
+    return archive_table(spark, events, "parquet", LAYOUT_PREFIX, job_start)
+
+
+def item_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summary per item after adding every landing run in turn."""
+    archived = tables.lake_events(spark, folder)
+    summary = DailyTotals(new_run_dir(spark, "daily-totals"))
+    for run in archived.select("job_start").distinct().orderBy("job_start").collect():
+        summary.add_run(archived, run.job_start)
+    return summary.read(spark)
