@@ -21,6 +21,7 @@ from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA
 from clickpulse.session import new_run_dir, prefer_disk_backed_state, use_utc
 from clickpulse.sources import tables
 from clickpulse.sources.topics import Topic
+from clickpulse.streaming import carts as sc
 from clickpulse.streaming import hot_items as sh
 from clickpulse.streaming import landing as sl
 from clickpulse.streaming import steps as ss
@@ -195,3 +196,10 @@ def landing_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
     """The landing job with the archive written as Parquet."""
     _prepare(spark)
     return run_landing(spark, message_stream(spark, folder), new_run_dir(spark, "landing-parquet"), "parquet")
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items put in the cart but not bought within a day, each reported once that day is over."""
+    run = new_run_dir(spark, "abandoned-carts")
+    sl.await_all([sc.start_abandoned_carts(event_stream(spark, folder), f"{run}/out", f"{run}/checkpoint")])
+    return sc.read_abandoned_carts(spark, f"{run}/out")
