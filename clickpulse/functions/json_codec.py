@@ -8,7 +8,7 @@ A present key of the wrong type is coerced rather than rejected:
 JSON value                        long field        ``behavior``
 ================================  ================  ====================
 integer                           itself, exactly   its JSON text
-decimal or exponent number        toward zero       its JSON text
+decimal or exponent number        toward zero       as ``1.0``, ``-2.5``
 text holding a number             toward zero       the text
 ``true`` / ``false``              1 / 0             ``true`` / ``false``
 ``null``                          0                 ``null``
@@ -32,6 +32,12 @@ from pyspark.sql import functions as F
 from clickpulse.schemas import EVENT_COLUMNS
 
 
+# A decimal number without exponent; its first group is the whole part.
+DECIMAL_TEXT = r"^\s*([+-]?[0-9]+)\.[0-9]*\s*$"
+# A number with a point or an exponent anywhere in a payload.
+WRITTEN_DECIMAL = r"[0-9][.eE]"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -53,23 +59,32 @@ def has_key(parsed: Column, key: str) -> Column:
 def coerce_long(parsed: Column, key: str) -> Column:
     """The value at ``key`` coerced to BIGINT as in the module table."""
     path = _path(key)
+    # A decimal number in text is cut at its point, since decimal types would round a long one.
+    whole = F.regexp_extract(F.try_variant_get(parsed, path, "string"), DECIMAL_TEXT, 1)
     return F.coalesce(
         F.try_variant_get(parsed, path, "long"),
-        # Decimals keep every digit, and refuse text that isn't a decimal number.
+        F.when(whole != "", whole.try_cast("long")),
+        # Exponents, and text that isn't a number.
         F.try_variant_get(parsed, path, "decimal(38,18)").try_cast("long"),
         F.lit(0).cast("long"),
     )
 
 
-def behavior_text(parsed: Column, key: str = "behavior") -> Column:
-    """The value at ``key`` as text, as in the module table."""
+def behavior_text(parsed: Column, payload: Column | str = "value", key: str = "behavior") -> Column:
+    """The value at ``key`` as text, as in the module table.
+
+    A parsed 1.0 no longer differs from 1, so the few payloads with a decimal or
+    exponent number are read again for its text.
+    """
     path = _path(key)
     raw = F.to_json(F.try_variant_get(parsed, path, "variant"))
     first = F.substring(raw, 1, 1)
+    written = F.from_json(_col(payload).cast("string"), f"{key} string")[key]
     return (
         F.when(raw.isNull(), F.lit(None).cast("string"))
         .when(first == '"', F.try_variant_get(parsed, path, "string"))
         .when(first.isin("{", "["), F.lit(""))
+        .when(raw.rlike("^-?[0-9]") & _col(payload).cast("string").rlike(WRITTEN_DECIMAL), F.coalesce(written, raw))
         .otherwise(raw)
     )
 
@@ -82,13 +97,13 @@ def all_event_keys(parsed: Column) -> Column:
     return cond
 
 
-def decoded_event_columns(parsed: Column) -> list[Column]:
-    """The five typed event columns decoded from a parsed payload."""
+def decoded_event_columns(parsed: Column, payload: Column | str = "value") -> list[Column]:
+    """The five typed event columns decoded from a payload and its parsed form."""
     return [
         coerce_long(parsed, "userid").alias("userid"),
         coerce_long(parsed, "itemid").alias("itemid"),
         coerce_long(parsed, "categoryid").alias("categoryid"),
-        behavior_text(parsed, "behavior").alias("behavior"),
+        behavior_text(parsed, payload).alias("behavior"),
         coerce_long(parsed, "timestamp").alias("timestamp"),
     ]
 

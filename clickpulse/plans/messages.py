@@ -14,7 +14,10 @@ from clickpulse.operators.events import page_views
 from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.session import new_run_dir, use_utc
 from clickpulse.sources import lake, tables
+from clickpulse.sources.offsets import OffsetStore
 from clickpulse.sources.topics import Topic, publish, read_topic, read_values
+from clickpulse.streaming.catch_up import catch_up
+from clickpulse.streaming.landing import LandingPaths
 
 LANDING_GROUP = "landing-reader"
 BOARD_GROUP = "board-reader"
@@ -120,3 +123,15 @@ def hot_items_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame
     decoded = m.decode_messages(messages_for_group(spark, folder, BOARD_GROUP))
     topic = Topic("boards", path=new_run_dir(spark, "boards-resume"))
     return publish_boards(spark, closed_board_messages(decoded), topic)
+
+
+def landing_catch_up(spark: SparkSession, folder: str, job_start: int = 1_700_000_000_000, max_messages: int = 1_000_000) -> DataFrame:
+    """What the landing group reads, in bounded steps, from its saved offsets to the end of the topic."""
+    use_utc(spark)
+    run = new_run_dir(spark, "catch-up")
+    store = OffsetStore(f"{run}/offsets")
+    store.add(tables.committed_offsets(spark, folder))
+    source = Topic("events", path=tables.table_path(folder, "topic_messages"))
+    paths = LandingPaths(bucket=f"{run}/lake", checkpoints=f"{run}/checkpoints", quarantine=f"{run}/quarantine")
+    clean = Topic("events-clean", path=f"{run}/clean-topic")
+    return catch_up(spark, source, store, LANDING_GROUP, clean, paths, job_start, max_messages)

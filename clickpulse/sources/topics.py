@@ -9,7 +9,10 @@ and streaming jobs read and append to the same way.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +66,29 @@ def read_topic(
     """The whole topic as a batch DataFrame of topic-reader columns."""
     if topic.is_kafka:
         return _kafka_columns(_kafka_reader(spark.read, topic, starting_offsets, group_prefix).load())
-    return spark.read.schema(TOPIC_SCHEMA).parquet(topic.path)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(topic.path).select(*TOPIC_SCHEMA.names)
+
+
+def offsets_json(topic: Topic, offsets: dict[int, int]) -> str:
+    """Offsets per partition as Kafka readers take them in ``startingOffsets`` and ``endingOffsets``."""
+    return json.dumps({topic.name: {str(partition): offset for partition, offset in sorted(offsets.items())}})
+
+
+def read_range(spark: SparkSession, topic: Topic, start: dict[int, int], end: dict[int, int]) -> DataFrame:
+    """The messages from ``start`` up to before ``end`` of each partition, as topic-reader columns.
+
+    For a folder every partition's offsets are a literal filter, which skips
+    files and row groups without any of them.
+    """
+    if topic.is_kafka:
+        reader = _kafka_reader(spark.read, topic, offsets_json(topic, start), None)
+        return _kafka_columns(reader.option("endingOffsets", offsets_json(topic, end)).load())
+    wanted = [
+        (F.col("msg_partition") == partition) & (F.col("msg_offset") >= offset) & (F.col("msg_offset") < end[partition])
+        for partition, offset in start.items()
+        if offset < end[partition]
+    ]
+    return read_topic(spark, topic).where(reduce(or_, wanted, F.lit(False)))
 
 
 def stream_topic(
@@ -72,12 +97,19 @@ def stream_topic(
     starting_offsets: str = "earliest",
     group_prefix: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_messages_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a streaming DataFrame of topic-reader columns."""
+    """The topic as a streaming DataFrame of topic-reader columns.
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or saved offsets from
+    `offsets_json`. Triggers are bounded by messages for Kafka, and by files for
+    a folder.
+    """
     if topic.is_kafka:
-        return _kafka_columns(
-            _kafka_reader(spark.readStream, topic, starting_offsets, group_prefix).load()
-        )
+        kafka = _kafka_reader(spark.readStream, topic, starting_offsets, group_prefix)
+        if max_messages_per_trigger:
+            kafka = kafka.option("maxOffsetsPerTrigger", int(max_messages_per_trigger))
+        return _kafka_columns(kafka.load())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -37,6 +37,11 @@ def _with_itemid(raw):
         ("true", 1),
         ("-1.9", -1),
         ("1e3", 1000),
+        ('"1.99999999999999999999"', 1),
+        ("1.99999999999999999999", 1),
+        ('" -1.99999999999999999999 "', -1),
+        ('"9223372036854775807.9"', 2**63 - 1),
+        ('"-.5"', 0),
         ("null", 0),
         ("false", 0),
         ('"x"', 0),
@@ -70,6 +75,7 @@ def test_accepted_shapes_encode_back(spark):
 @pytest.mark.parametrize(
     "raw, expected",
     [("null", "null"), ('["pv"]', ""), ('{"a":1}', ""), ("12", "12"), ("true", "true"),
+     ("1.0", "1.0"), ("100.0", "100.0"), ("-1.50", "-1.5"), ("1e3", "1000.0"),
      ('"a\\"b"', 'a"b'), ('"\\u0050V"', "PV"), ('" pv "', " pv ")],
 )
 def test_behavior_text(spark, raw, expected):
@@ -78,6 +84,11 @@ def test_behavior_text(spark, raw, expected):
     assert got[0].behavior == expected
 
 
+def test_last_of_repeated_behaviors_keeps_its_number_text(spark):
+    payload = BASE_TEXT.replace('"behavior":"pv"', '"behavior":"pv","behavior":100.0') + " trailing text"
+    assert m.decode_messages(_msgs(spark, [payload])).collect()[0].behavior == "100.0"
+
+
 def test_quote_in_behavior_encodes_to_valid_json(spark):
     payload = BASE_TEXT.replace('"behavior":"pv"', '"behavior":"a\\"b\\\\c\\n"')
     decoded = m.decode_messages(_msgs(spark, [payload]))
