@@ -9,14 +9,16 @@ checkpoint folder, so a job can be restarted from them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import offsets as o
-from clickpulse.operators.messages import classify_messages
 from clickpulse.operators.windows import HOUR, MINUTE, sliding_counts
 from clickpulse.operators.events import page_views
 from clickpulse.plans.lake import DEFAULT_JOB_START
+from clickpulse.functions.times import MS_PER_DAY
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA
 from clickpulse.session import new_run_dir, prefer_disk_backed_state, use_utc
 from clickpulse.sources import tables
@@ -25,6 +27,7 @@ from clickpulse.streaming import carts as sc
 from clickpulse.streaming import hot_items as sh
 from clickpulse.streaming import landing as sl
 from clickpulse.streaming import steps as ss
+from clickpulse.streaming.boards import Board, read_board_topic, start_boards
 
 
 ROWS_PER_FILE = 1 << 33
@@ -69,8 +72,10 @@ def stream_final_boards(spark: SparkSession, folder: str) -> DataFrame:
 def stream_leaderboard_json(spark: SparkSession, folder: str) -> DataFrame:
     """Board messages from the event stream, one per closed window."""
     _prepare(spark)
-    boards = _run_boards(spark, event_stream(spark, folder), new_run_dir(spark, "stream-json"))
-    return boards.select("windowend", "value")
+    run = new_run_dir(spark, "stream-json")
+    board = Board(Topic("hot-items", path=f"{run}/board-topic"))
+    sl.await_all([start_boards(event_stream(spark, folder), [board], run, decoded=True)])
+    return read_board_topic(spark, board.topic)
 
 
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,39 +140,28 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_late_views(in_arrival_order(tables.behavior_events(spark, folder)))
 
 
-def run_hot_items_job(spark: SparkSession, messages: DataFrame, run: str) -> DataFrame:
-    """Raw messages to board messages: decode, set rejects aside, rank closed windows.
-
-    One query decodes each trigger once; its rejects go to the quarantine and
-    its events to the board steps, both under the trigger id, so a replayed
-    trigger replaces its own outputs.
-    """
-    boards = ss.board_trigger(f"{run}/out")
-
-    def per_trigger(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejected = batch.where(~F.col("accepted")).select("msg_partition", "msg_offset", "value", "reason")
-            rejected.write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
-            boards(batch.where("accepted").select(*EVENT_COLUMNS), batch_id)
-        finally:
-            batch.unpersist()
-
-    q = (
-        classify_messages(messages)
-        .writeStream.option("checkpointLocation", f"{run}/checkpoints/hot-items")
-        .foreachBatch(per_trigger)
-        .trigger(availableNow=True)
-        .start()
-    )
-    sl.await_all([q])
-    return ss.read_boards(spark, f"{run}/out").select("windowend", "value")
-
-
 def hot_items_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming job from raw event messages to one board message per closed window."""
     _prepare(spark)
-    return run_hot_items_job(spark, message_stream(spark, folder), new_run_dir(spark, "hot-items-job"))
+    run = new_run_dir(spark, "hot-items-job")
+    board = Board(Topic("hot-items", path=f"{run}/board-topic"))
+    sl.await_all([start_boards(message_stream(spark, folder), [board], run)])
+    return read_board_topic(spark, board.topic)
+
+
+def board_topics_job(spark: SparkSession, folder: str, boards: dict[str, Board] | None = None) -> DataFrame:
+    """Several boards from one reading of the raw topic, each published to a topic of its own."""
+    _prepare(spark)
+    run = new_run_dir(spark, "board-topics")
+    if boards is None:
+        boards = {
+            "views-hour": Board(Topic("views-hour", path=f"{run}/views-hour")),
+            "views-day": Board(Topic("views-day", path=f"{run}/views-day"), size_ms=MS_PER_DAY, slide_ms=HOUR, n=10),
+            "buys-day": Board(Topic("buys-day", path=f"{run}/buys-day"), "buy", MS_PER_DAY, HOUR, 10),
+        }
+    sl.await_all([start_boards(message_stream(spark, folder), list(boards.values()), run)])
+    published = [read_board_topic(spark, board.topic).select(F.lit(name).alias("topic"), "*") for name, board in boards.items()]
+    return reduce(DataFrame.unionByName, published)
 
 
 def run_landing(

@@ -149,6 +149,19 @@ def publish(df: DataFrame, topic: Topic) -> None:
     _as_messages(df, _next_offset(df.sparkSession, topic)).write.mode("append").parquet(topic.path)
 
 
+def publish_once(df: DataFrame, topic: Topic, trigger: int) -> None:
+    """Publishes what one trigger of a stream sends to the topic, replacing an earlier attempt of it.
+
+    Kafka can't take messages back, so a trigger that is run again after a
+    failure may repeat some there.
+    """
+    if topic.is_kafka:
+        publish(df, topic)
+        return
+    # Offsets of a trigger follow those of all earlier ones, however often it runs.
+    _as_messages(df, trigger << 40).write.mode("overwrite").parquet(f"{topic.path}/trigger={trigger}")
+
+
 def publish_stream(df: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """A stream writer appending the ``value`` column to the topic, exactly once for folders."""
     if topic.is_kafka:
@@ -169,5 +182,7 @@ def publish_stream(df: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWr
 
 
 def read_values(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The message values of a topic as text."""
+    """The message values of a topic as text; none for a folder to which nothing was published yet."""
+    if not topic.is_kafka and not is_folder(spark, topic.path):
+        return spark.createDataFrame([], "value string")
     return read_topic(spark, topic).select(F.col("value").cast("string").alias("value"))
