@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import shoppers
+from clickpulse.operators import recommend, shoppers
 from clickpulse.sources import tables
 
 
@@ -21,3 +21,15 @@ def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def also_viewed(spark: SparkSession, folder: str) -> DataFrame:
     """The ten items most often viewed together with each item."""
     return shoppers.also_viewed(tables.behavior_events(spark, folder))
+
+
+def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items for each user, learned from all their events but the last."""
+    _, events = recommend.split_last_events(recommend.known_events(tables.behavior_events(spark, folder)))
+    return recommend.recommend(events)
+
+
+def recommendation_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the ten items hold what users did last, beside the ten most popular items."""
+    last, events = recommend.split_last_events(recommend.known_events(tables.behavior_events(spark, folder)))
+    return recommend.hit_shares(recommend.recommend(events), last, events)
