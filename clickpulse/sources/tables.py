@@ -17,17 +17,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _located(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path, in whatever file system, is a folder."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, target = _located(spark, path)
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder, in whatever file system, unless it exists."""
+    files, target = _located(spark, path)
+    files.mkdirs(target)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder, in whatever file system. Only for what the same run has written."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    files, target = _located(spark, path)
+    files.delete(target, True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

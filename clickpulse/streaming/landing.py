@@ -1,16 +1,15 @@
 """The landing job: raw messages to a clean topic, a quarantine and the archive.
 
-One source feeds three streaming queries, each with its own checkpoint:
+Messages are decoded once, by a stream that files them under ``decoded`` as
+accepted or rejected. Three streams go on from there, each with its own
+checkpoint and Spark's file sink, whose commit log makes every trigger land
+exactly once, across restarts too:
 
 * the archive: accepted events as JSON lines (or Parquet) under
-  ``<bucket>/<prefix>job_start=<J>/year=YYYY/month=MM``, through Spark's file
-  sink, whose commit log makes every trigger land exactly once, across
-  restarts too, as long as ``job_start`` and the checkpoint are reused;
+  ``<bucket>/<prefix>job_start=<J>/year=YYYY/month=MM``, as long as
+  ``job_start`` and the checkpoint are reused;
 * the clean topic: each accepted event re-encoded as compact JSON;
 * the quarantine: rejected messages with partition, offset and reason.
-
-Reading the source once per query keeps each sink's delivery guarantee; a
-single writer fanning out by hand would lose the file sink's.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from clickpulse.functions.json_codec import event_json
 from clickpulse.operators.messages import classify_messages
 from clickpulse.schemas import EVENT_COLUMNS
 from clickpulse.sources import lake
+from clickpulse.sources.tables import create_folder
 from clickpulse.sources.topics import Topic, publish_stream
 
 
@@ -54,8 +54,24 @@ def start_landing(
     processing_time: str | None = None,
     max_rows_per_file: int | None = None,
 ) -> list[StreamingQuery]:
-    """Starts the archive, clean-topic and quarantine queries over a message stream."""
-    classified = classify_messages(messages)
+    """Starts the decoding, archive, clean-topic and quarantine queries over a message stream.
+
+    With ``available_now`` all messages are decoded before the other three start.
+    """
+    spark, decoded = messages.sparkSession, f"{paths.checkpoints}/decoded"
+    value = F.when(~F.col("accepted"), F.col("value")).alias("value")
+    filed = classify_messages(messages).select("msg_partition", "msg_offset", *EVENT_COLUMNS, value, "reason", "accepted")
+    create_folder(spark, decoded)
+    writer = (
+        filed.writeStream.format("parquet")
+        .partitionBy("accepted")
+        .option("path", decoded)
+        .option("checkpointLocation", f"{paths.checkpoints}/decode")
+    )
+    decoding = _trigger(writer, available_now, processing_time).start()
+    if available_now and not processing_time:
+        await_all([decoding])
+    classified = spark.readStream.schema(filed.schema).parquet(decoded)
     accepted = classified.where("accepted").select("msg_partition", "msg_offset", *EVENT_COLUMNS)
     rejected = classified.where(~F.col("accepted")).select("msg_partition", "msg_offset", "value", "reason")
 
@@ -83,9 +99,7 @@ def start_landing(
         .option("path", paths.quarantine)
         .option("checkpointLocation", f"{paths.checkpoints}/quarantine")
     )
-    return [
-        _trigger(w, available_now, processing_time).start() for w in (archive, clean, quarantine)
-    ]
+    return [decoding, *(_trigger(w, available_now, processing_time).start() for w in (archive, clean, quarantine))]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
