@@ -107,3 +107,25 @@ def also_viewed(events: DataFrame, n: int = 10, block: int = BASKET_BLOCK) -> Da
     best = Window.partitionBy("itemid").orderBy(F.desc("together"), "other_itemid")
     ranked = both.select(F.col("pair.a").alias("itemid"), F.col("pair.b").alias("other_itemid"), "together")
     return ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("itemid", "rank", "other_itemid", "together")
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """How many of the users who first came in a week return in each later one.
+
+    Returns ``cohort, weeks_later, cohort_users, active_users``. Weeks start on
+    Monday, 00:00 UTC, and are named by that instant. Events are first reduced to
+    the weeks in which each user was active.
+    """
+    # 1970-01-01 was a Thursday.
+    to_monday = 3 * MS_PER_DAY
+    week = floor_div(F.col("timestamp") + to_monday, 7 * MS_PER_DAY).alias("week")
+    active = events.where("userid != 0 AND timestamp != 0").select("userid", week).distinct()
+    first = active.groupBy("userid").agg(F.min("week").alias("first"))
+    counts = active.join(first, "userid").groupBy("first", "week").agg(F.count("*").alias("active_users"))
+    cohorts = first.groupBy("first").agg(F.count("*").alias("cohort_users"))
+    return counts.join(cohorts, "first").select(
+        (F.col("first") * (7 * MS_PER_DAY) - to_monday).alias("cohort"),
+        (F.col("week") - F.col("first")).alias("weeks_later"),
+        "cohort_users",
+        "active_users",
+    )

@@ -33,3 +33,8 @@ def recommendation_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How often the ten items hold what users did last, beside the ten most popular items."""
     last, events = recommend.split_last_events(recommend.known_events(tables.behavior_events(spark, folder)))
     return recommend.hit_shares(recommend.recommend(events), last, events)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who first came in a given week return in each later week."""
+    return shoppers.user_retention(tables.behavior_events(spark, folder))

@@ -90,7 +90,11 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     boards = _run_boards(spark, event_stream(spark, folder), run)
     mark = ss.read_watermark(spark, f"{run}/out")
     wm = F.lit(mark).cast("long")
-    ends = sliding_counts(page_views(tables.behavior_events(spark, folder)), ("itemid",), HOUR, MINUTE)
+    views = page_views(tables.behavior_events(spark, folder))
+    if mark is not None:
+        # No earlier view lies in a window that is still open.
+        views = views.where(F.col("timestamp") >= mark - HOUR)
+    ends = sliding_counts(views, ("itemid",), HOUR, MINUTE)
     closed = boards.agg(F.count_distinct("windowend")).scalar()
     open_ends = ends.where(F.col("windowend") > wm).agg(F.count_distinct("windowend")).scalar()
     return spark.range(1).select(

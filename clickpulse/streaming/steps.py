@@ -41,38 +41,22 @@ from clickpulse.schemas import BOARD_ENTRY, PAGE_VIEW
 from clickpulse.sources.tables import is_folder
 
 
-def _progress(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/progress")
-    except AnalysisException:
-        return None
+# What a trigger leaves to the next: the watermark, and the newest minute of
+# each trigger whose steps can still reach an open window.
+PROGRESS = "watermark long, live array<struct<batch_id:long,max_pane:long>>"
 
 
-def _read_progress(spark: SparkSession, root: str, batch_id: int):
-    progress = _progress(spark, root)
-    if progress is None:
-        return None
-    row = progress.where(F.col("batch_id") < batch_id).agg(F.max("watermark")).collect()[0]
-    return row[0]
-
+def _read_progress(spark: SparkSession, root: str, batch_id: int) -> tuple[int | None, dict[int, int]]:
+    """The record of one trigger; a stream's age doesn't make it longer."""
+    path = f"{root}/progress/batch_id={batch_id}"
+    if not is_folder(spark, path):
+        return None, {}
+    row = spark.read.schema(PROGRESS).parquet(path).first()
+    return row.watermark, {steps.batch_id: steps.max_pane for steps in row.live}
 
-def _step_folders(spark: SparkSession, root: str, batch_id: int, lowest) -> list[str]:
-    """Folders of the triggers up to ``batch_id`` whose steps reach minute ``lowest``.
 
-    Each trigger records the minute range of its panes, so windows closing
-    late in a long-running stream read only the recent triggers' files.
-    """
-    progress = _progress(spark, root).where(
-        (F.col("batch_id") <= batch_id) & F.col("max_pane").isNotNull()
-    )
-    if lowest is not None:
-        progress = progress.where(F.col("max_pane") >= F.lit(int(lowest)))
-    ids = sorted(r.batch_id for r in progress.select("batch_id").collect())
-    return [f"{root}/steps/batch_id={i}" for i in ids]
-
-
-def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_ms: int, n: int, behavior: str):
-    """Writes the trigger's steps; returns the smallest and largest pane minute, or Nones."""
+def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_ms: int, n: int, behavior: str) -> int | None:
+    """Writes the trigger's steps; returns the largest pane minute, if any."""
     views = batch.where((F.col("behavior") == F.lit(behavior)) & F.col("timestamp").isNotNull())
     panes = views.groupBy("itemid", F.floor(F.col("timestamp") / F.lit(slide_ms)).cast("long").alias("m")).agg(
         F.count(F.lit(1)).alias("c")
@@ -93,18 +77,17 @@ def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_m
     # statistics, without a folder per time span.
     steps.sortWithinPartitions("m").write.mode("overwrite").parquet(f"{root}/steps/batch_id={batch_id}")
     written = batch.sparkSession.read.parquet(f"{root}/steps/batch_id={batch_id}")
-    low, high = written.agg(F.min("m"), F.max("m")).collect()[0]
-    return low, high
+    return written.agg(F.max("m")).first()[0]
 
 
-def closed_counts(spark: SparkSession, root: str, batch_id: int, lo_end, hi_end: int, n: int) -> DataFrame:
-    """``itemid, end, count`` for window ends (in slides) in ``[lo_end, hi_end]``.
+def closed_counts(spark: SparkSession, root: str, triggers: list[int], lo_end, hi_end: int, n: int) -> DataFrame:
+    """``itemid, end, count`` for window ends (in slides) in ``[lo_end, hi_end]``, from the steps of ``triggers``.
 
     Only panes that can reach those windows are read: their minute is at least
     ``lo_end - n - 1``, a filter pushed into the Parquet scan.
     """
     lowest = None if lo_end is None else int(lo_end) - n - 1
-    folders = _step_folders(spark, root, batch_id, lowest)
+    folders = [f"{root}/steps/batch_id={trigger}" for trigger in sorted(triggers)]
     if not folders:
         return spark.createDataFrame([], "itemid long, end long, count long")
     steps = spark.read.parquet(*folders)
@@ -135,19 +118,22 @@ def _per_batch(root: str, n_top: int, delay_ms: int, size_ms: int, slide_ms: int
         spark = batch.sparkSession
         batch = batch.select("itemid", "behavior", "timestamp").persist()
         try:
-            before = _read_progress(spark, root, batch_id)
+            before, live = _read_progress(spark, root, batch_id - 1)
             latest = batch.agg(F.max("timestamp")).collect()[0][0]
             after = before
             if latest is not None:
                 after = latest - delay_ms if before is None else max(before, latest - delay_ms)
             first_open = None if before is None else before // slide_ms + 1
-            low, high = _write_steps(batch, root, batch_id, first_open, slide_ms, n, behavior)
-            spark.createDataFrame(
-                [(after, low, high)], "watermark long, min_pane long, max_pane long"
-            ).write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
+            newest = _write_steps(batch, root, batch_id, first_open, slide_ms, n, behavior)
+            if newest is not None:
+                live[batch_id] = newest
+            kept = [(i, m) for i, m in live.items() if m >= after // slide_ms - n]
+            spark.createDataFrame([(after, kept)], PROGRESS).coalesce(1).write.mode("overwrite").parquet(
+                f"{root}/progress/batch_id={batch_id}"
+            )
             if after is None or (before is not None and after // slide_ms <= before // slide_ms):
                 return
-            counts = closed_counts(spark, root, batch_id, first_open, after // slide_ms, n).select(
+            counts = closed_counts(spark, root, list(live), first_open, after // slide_ms, n).select(
                 "itemid", (F.col("end") * F.lit(slide_ms)).alias("windowend"), "count"
             )
             if keep_counts:

@@ -22,6 +22,7 @@ DAY = 86_400_000
         (ps.user_sessions, "visits_by_user"),
         (ps.conversion_funnel, "funnel_by_category"),
         (ps.also_viewed, "items_viewed_together"),
+        (ps.user_retention, "returning_users_by_week"),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -85,3 +86,10 @@ def test_large_baskets_are_paired_in_full(spark, block):
         want += [(item, rank, b, -n) for rank, (n, b) in enumerate(others, 1)]
     got = shoppers.also_viewed(spark.createDataFrame(rows, EVENT_SCHEMA), block=block).collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_weeks_start_on_monday(spark):
+    monday = 1704067200000
+    rows = [(1, 1, 1, "x", monday - 1), (1, 1, 1, "pv", monday), (2, 1, 1, "pv", monday), (2, 1, 1, "pv", monday + 7 * DAY - 1), (3, 1, 1, "pv", 1), (0, 1, 1, "pv", 5)]
+    got = shoppers.user_retention(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(-3 * DAY, 0, 1, 1), (monday - 7 * DAY, 0, 1, 1), (monday - 7 * DAY, 1, 1, 1), (monday, 0, 1, 1)]
