@@ -109,3 +109,9 @@ def item_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     for run in archived.select("job_start").distinct().orderBy("job_start").collect():
         summary.add_run(archived, run.job_start)
     return summary.read(spark)
+
+
+def archive_to_csv(spark: SparkSession, folder: str, separator: str = "\t", charset: str = "ISO-8859-1") -> DataFrame:
+    """Hand the archive over as delimited text files, and read them back."""
+    target = lake.write_text_runs(tables.lake_events(spark, folder), new_run_dir(spark, "lake-text"), separator, charset)
+    return lake.read_text_runs(spark, target, charset)

@@ -20,6 +20,11 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def replace_unencodable(spark: SparkSession) -> None:
+    """Let encoding write ``?`` for a character that a charset lacks instead of failing."""
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions.times import month_of, year_of
+from clickpulse.operators.history import event_line
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from clickpulse.session import replace_unencodable
 
 FORMATS = ("json", "parquet")
 
@@ -134,3 +136,34 @@ def file_sizes(spark: SparkSession, bucket: str, path: str, fmt: str = "json") -
     return df.groupBy("_file").agg(F.count(F.lit(1)).alias("file_rows")).select(
         directory.alias("directory"), "file_rows"
     )
+
+
+# Charsets in which line ends and separators are single bytes, as in the files' layout.
+TEXT_CHARSETS = ("US-ASCII", "ISO-8859-1", "UTF-8")
+# A record ends at a line feed outside quotes.
+TEXT_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
+TEXT_SCHEMA = "value string, job_start long, year int, month int"
+
+
+def write_text_runs(archived: DataFrame, target: str, separator: str = ",", charset: str = "UTF-8", max_rows_per_file: int = 1_000_000) -> str:
+    """Writes archived rows as headerless delimited text under their run, year and month folders.
+
+    Characters that ``charset`` lacks become ``?``. Files are bounded, since a
+    reader that allows for line ends within quotes takes each file whole.
+    """
+    if charset not in TEXT_CHARSETS:
+        raise ValueError(f"charset must be one of {TEXT_CHARSETS}")
+    replace_unencodable(archived.sparkSession)
+    # The text writer writes a string's bytes as they are.
+    encoded = F.encode(event_line(separator=separator), charset).cast("string").alias("value")
+    laid = archived.select(encoded, F.col("job_start").cast("long"), F.format_string("%04d", "year").alias("year"), F.format_string("%02d", "month").alias("month"))
+    laid.write.partitionBy("job_start", "year", "month").option("maxRecordsPerFile", max_rows_per_file).text(target)
+    return target
+
+
+def read_text_runs(spark: SparkSession, root: str, charset: str = "UTF-8") -> DataFrame:
+    """``job_start, year, month, line``: the records of `write_text_runs`, without their line ends."""
+    files = spark.read.schema(TEXT_SCHEMA).text(root, wholetext=True)
+    text = F.decode(F.col("value").cast("binary"), charset)
+    records = files.select("job_start", "year", "month", F.explode(F.regexp_extract_all(text, F.lit(TEXT_RECORD), F.lit(0))).alias("line"))
+    return records.withColumn("line", F.expr("left(line, length(line) - 1)"))

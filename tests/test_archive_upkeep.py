@@ -9,6 +9,7 @@ from clickpulse.operators import archive
 from clickpulse.plans import lake as pl
 from clickpulse.plans.sql_statements import load_sql
 from clickpulse.session import new_run_dir
+from clickpulse.sources import lake
 from clickpulse.sources.daily_totals import DailyTotals
 from tests.conftest import assert_same_rows, duck_for
 
@@ -56,3 +57,33 @@ def test_summary_rewrites_only_days_that_a_run_reaches(spark):
     assert sorted(map(tuple, summary.read(spark).collect())) == want
     summary.add_run(archived, 10)
     assert sorted(map(tuple, summary.read(spark).collect())) == want and sorted(summary.runs(spark)) == [10, 20, 30]
+
+
+def plain_lines(rows, separator, charset):
+    """Rows as text records, one at a time."""
+    found = []
+    for r in rows:
+        behavior = r.behavior
+        if any(c in behavior for c in (separator, '"', "\r", "\n")):
+            behavior = '"' + behavior.replace('"', '""') + '"'
+        line = separator.join([str(r.userid), str(r.itemid), str(r.categoryid), behavior, str(r.timestamp // 1000)])
+        found.append((r.job_start, r.year, r.month, line.encode(charset, "replace").decode(charset)))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_archive_as_text_keeps_every_row(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = sorted(map(tuple, pl.archive_to_csv(spark, folder).collect()))
+    assert got == plain_lines(spark.read.parquet(f"{folder}/lake_events.parquet").collect(), "\t", "iso-8859-1")
+
+
+@pytest.mark.parametrize("separator, charset", [(",", "UTF-8"), (";", "ISO-8859-1"), ("|", "US-ASCII")])
+def test_text_files_survive_line_ends_quotes_and_missing_characters(spark, separator, charset):
+    behaviors = ["", " pv ", "a,b", 'say "x"', "two\nlines", "cr\rhere", "é€😀", "a;b|c", '"', "x" * 100_000]
+    rows = [(1, 2, 3, b, -1, 10, 1969, 12) for b in behaviors]
+    archived = spark.createDataFrame(rows, ARCHIVED)
+    root = lake.write_text_runs(archived, new_run_dir(spark, "text-test"), separator, charset)
+    assert os.path.isdir(f"{root}/job_start=10/year=1969/month=12")
+    got = sorted(map(tuple, lake.read_text_runs(spark, root, charset).collect()))
+    assert got == plain_lines(archived.collect(), separator, charset.lower())
