@@ -9,8 +9,10 @@ compared with a few pivots instead of with each other:
    shingles with, and its exact distance to that pivot is measured. Documents
    near enough are linked to the pivot, and through it to each other.
 3. Documents on the boundary, which share a shingle with a document of another
-   component, are replicated to that shingle's group and compared there,
-   unless the triangle inequality or the overlap still possible rules it out.
+   component, are joined again among themselves. The passages that brought them
+   together are counted there and come last this time, so their new groups are
+   small. Each is replicated to its groups and compared there, unless the
+   triangle inequality or the overlap still possible rules it out.
 
 Every comparison that could find a link between two components is made, so the
 components are those of all links. Documents with equal shingle sets take part
@@ -20,6 +22,7 @@ as one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import flat_text, small_batches
 from clickpulse.llm.components import components
-from clickpulse.llm.set_join import id_filter, measured, passes, possible, set_digest, shared_keys
+from clickpulse.llm.set_join import early_groups, id_filter, measured, passes, possible, set_digest, shared_keys
 from clickpulse.llm.shingles import BLOCK_BYTES, SHINGLE_WORDS, shingle_sets
 from clickpulse.session import new_run_dir
 
@@ -36,11 +39,14 @@ SIMILARITY_PERCENT = 75
 # Shingles put last in the order because many documents share them: at most so
 # many, each found this often in one block of documents. Any order gives the
 # same links; this one keeps common passages from bringing documents together.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 1_000_000
 COMMON_IN_BLOCK = 4
 COUNT_BLOCK = 4_000_000
+# Boundary documents of one group that are counted in the same task.
+NEIGHBOURS = 5_000
 # Similar sets share one shingle in this many, of the smaller, among their first ones.
 SHARED_ONE_IN = 10
+SIGNED = "id long, n long, digest long, keys array<long>, p int"
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -50,8 +56,11 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Arr
         yield batch.column(0), shingle_sets(text, bounds - bounds[0], size)
 
 
-def common_shingles(texts: DataFrame, size: int, most: int = COMMON_SHINGLES) -> np.ndarray:
-    """The shingles that most documents share, sorted, from counts over all documents."""
+def common_shingles(docs: DataFrame, read, most: int = COMMON_SHINGLES) -> np.ndarray:
+    """The shingles that most documents share, sorted, from counts over all documents.
+
+    ``read`` turns batches of ``docs`` into ids and shingle sets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(block: list[np.ndarray]) -> pa.RecordBatch:
@@ -60,7 +69,7 @@ def common_shingles(texts: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["key", "n"])
 
         block, held = [], 0
-        for _, sets in _sets(batches, size):
+        for _, sets in read(batches):
             block += sets
             held += sum(map(len, sets))
             if held >= COUNT_BLOCK:
@@ -69,7 +78,7 @@ def common_shingles(texts: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
         if block:
             yield counted(block)
 
-    counts = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "key").limit(most).select("key").toArrow()
     return np.sort(rows.column(0).to_numpy().view(np.uint64)) if rows.num_rows else np.zeros(0, np.uint64)
 
@@ -82,9 +91,14 @@ def _prefix_size(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1 if n else 0
 
 
-def _signatures(common, size: int, percent: int):
+def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    for batch in batches:
+        yield batch.column(0), [np.frombuffer(s, np.uint64) for s in batch.column(1).to_pylist()]
+
+
+def _signatures(common, read, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches, size):
+        for ids, sets in read(batches):
             digests, keys = [], []
             for s in sets:
                 digests.append(set_digest(s))
@@ -127,16 +141,17 @@ def similar_documents(
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    common = spark.sparkContext.broadcast(common_shingles(texts, shingle_words))
-    signed = texts.mapInArrow(_signatures(common, shingle_words, percent), "id long, n long, digest long, keys array<long>, p int")
+    read = partial(_sets, size=shingle_words)
+    common = spark.sparkContext.broadcast(common_shingles(texts, read))
+    signed = texts.mapInArrow(_signatures(common, read, percent), SIGNED)
     signed.write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
 
     # Equal sets take part once, under their smallest id.
     equal = signed.where("n > 0 AND id IS NOT NULL").groupBy("digest", "n").agg(F.min("id").alias("first"))
-    first = signed.where("n > 0").join(
-        equal.select(F.col("first").alias("id"), F.col("digest").alias("d"), F.col("n").alias("m")), "id"
-    ).where("digest = d AND n = m")
+    copies = signed.select("id", "digest", "n").join(equal, ["digest", "n"]).where("id != first")
+    copies.select("id", "digest").write.parquet(f"{folder}/copies")
+    first = signed.where("n > 0 AND id IS NOT NULL").join(spark.read.parquet(f"{folder}/copies"), ["id", "digest"], "left_anti")
     shared_keys(first).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     sizes = signed.where("id IS NOT NULL").select("id", "n", "p").dropDuplicates(["id"])
@@ -147,7 +162,7 @@ def similar_documents(
         .where(f"c > (n * {percent} div 100) div {SHARED_ONE_IN}")
         .select("id")
     )
-    shared.where("early").join(enough, "id").select("key", "id").write.parquet(f"{folder}/groups")
+    early_groups(shared.join(enough, "id")).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     _set_table(texts, id_filter(groups), shingle_words).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
@@ -161,7 +176,7 @@ def similar_documents(
         placed = groups.join(found, "id")
         turn = F.xxhash64("id", "key", F.lit(rounds)) if rounds else F.col("id")
         pivots = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), turn).alias("pivot"))
-        near = placed.join(pivots, "key").where("component != pivot.component").groupBy(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).agg(F.count("*").alias("c"))
+        near = placed.join(pivots, "key").where("component != pivot.component").groupBy(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).agg(F.sum("weight").alias("c"))
         if rounds:
             near = _hopeful(near.join(seen, ["a", "b"], "left_anti"), sizes, percent)
         else:
@@ -175,18 +190,29 @@ def similar_documents(
         found = spark.read.parquet(f"{folder}/components-{rounds}")
         rounds += 1
 
-    # Boundary documents: groups that still hold several components.
+    # Boundary documents, from groups that still hold several components, in groups of their own.
     far = seen.where("round = 0").select(F.col("b").alias("id"), F.col("a").alias("region"), F.expr("1 - common / (both - common)").alias("far"))
     placed = groups.join(found, "id").join(far, "id", "left")
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    boundary = placed.join(several, "key")
+    several = (
+        placed.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+        .where("low != high")
+    )
+    homes = placed.join(several, "key").groupBy("id").agg(F.max(F.struct("size", "key")).alias("home"))
+    part = F.expr(f"xxhash64(id) % (home.size div {NEIGHBOURS} + 1)")
+    sets.join(homes, "id").repartition("home.key", part).select("id", "shingles").write.parquet(f"{folder}/boundary-sets")
+    near_sets = spark.read.parquet(f"{folder}/boundary-sets")
+    common = spark.sparkContext.broadcast(common_shingles(near_sets, _stored_sets))
+    again = shared_keys(near_sets.mapInArrow(_signatures(common, _stored_sets, percent), SIGNED))
+    early_groups(again).join(found, "id").join(far, "id", "left").write.parquet(f"{folder}/boundary-groups")
+    boundary = spark.read.parquet(f"{folder}/boundary-groups")
     x, y = boundary.alias("x"), boundary.alias("y")
     apart = (F.col("x.region") == F.col("y.region")) & (F.abs(F.col("x.far") - F.col("y.far")) > 1 - percent / 100 + 1e-9)
     met = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")))
         .where(~F.coalesce(apart, F.lit(False)))
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .agg(F.count("*").alias("c"))
+        .agg(F.sum("x.weight").alias("c"))
         .join(seen, ["a", "b"], "left_anti")
     )
     measured(possible(met, sizes, percent), sets).write.parquet(f"{folder}/boundary")

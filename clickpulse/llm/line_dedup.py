@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import flat_text, small_batches
-from clickpulse.llm.set_join import id_filter, measured, passes, possible, set_digest, shared_keys
+from clickpulse.llm.set_join import early_groups, id_filter, measured, passes, possible, set_digest, shared_keys
 from clickpulse.llm.shingles import BLOCK_BYTES, SHINGLE_WORDS, shingle_sets
 from clickpulse.session import new_run_dir
 
@@ -150,7 +150,7 @@ def repeated_lines(
     firsts = lines.groupBy("id").agg(F.min(place).alias("place"), F.max("n").alias("n"), F.max(F.size("keys")).alias("p"), F.count("*").alias("copies"))
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    shared_keys(lines.withColumn("p", F.size("keys"))).write.parquet(f"{folder}/groups")
+    early_groups(shared_keys(lines.withColumn("p", F.size("keys")))).write.parquet(f"{folder}/groups")
     sizes = firsts.select("id", "n", "p")
     groups = spark.read.parquet(f"{folder}/groups").join(firsts.select("id", "place"), "id")
     _token_table(texts, id_filter(groups)).write.parquet(f"{folder}/tokens")
@@ -158,7 +158,7 @@ def repeated_lines(
     alike = f"100 * common >= {percent} * (both - common)"
 
     heads = groups.groupBy("key").agg(F.min(F.struct("place", "id")).alias("head"))
-    near = groups.join(heads, "key").where("id != head.id").groupBy(F.col("head.id").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("c"))
+    near = groups.join(heads, "key").where("id != head.id").groupBy(F.col("head.id").alias("a"), F.col("id").alias("b")).agg(F.sum("weight").alias("c"))
     measured(possible(near, sizes, percent), tokens).where(alike).select("b").distinct().write.parquet(f"{folder}/first")
     removed = spark.read.parquet(f"{folder}/first")
 
@@ -168,7 +168,7 @@ def repeated_lines(
     met = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.place") < F.col("y.place")))
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .agg(F.count("*").alias("c"))
+        .agg(F.sum("x.weight").alias("c"))
     )
     measured(possible(met, sizes, percent), tokens).where(alike).select("b").distinct().write.parquet(f"{folder}/second")
     removed = removed.unionAll(spark.read.parquet(f"{folder}/second")).select(F.col("b").alias("id"), F.lit(True).alias("gone"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.shingles import mixed
+from clickpulse.session import new_run_dir
 
 # Bits of the filter that tells tasks which sets to compare; beyond some ten
 # million of those it lets others through as well, which costs time but no links.
@@ -64,19 +65,32 @@ def _groups(table: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     size = np.diff(np.append(start, len(keys)))
     shared = np.repeat(size > 1, size)
-    return pa.table({"key": keys[shared], "id": ids[shared], "early": early[shared]})
+    members = np.where(early, mixed(ids.view(np.uint64)), np.uint64(0))
+    group = np.repeat(np.add.reduceat(members, start), size).view(np.int64) if len(keys) else keys
+    return pa.table({"group": group[shared], "id": ids[shared], "early": early[shared]})
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key, id, early`` for every key in the array column ``keys`` that several ids have.
+    """``group, id, early`` for every key in the array column ``keys`` that several ids have.
 
     ``early`` marks the first ``p`` keys of a set, of which similar sets share one.
+    ``group`` is the same for keys that the same ids have among their first ones.
 
     Most keys belong to one id and go no further than the task that finds so.
     """
     buckets = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = keyed.select("id", "keys", "p").mapInArrow(_dealt(buckets), "bucket int, keys binary, ids binary, early binary")
-    return packed.groupBy("bucket").applyInArrow(_groups, "key long, id long, early boolean")
+    return packed.groupBy("bucket").applyInArrow(_groups, "group long, id long, early boolean")
+
+
+def early_groups(shared: DataFrame) -> DataFrame:
+    """``key, id, weight``: who shares first keys, told once for all keys that the same ids share.
+
+    A passage in many texts has dozens of keys but one group of ids; ``weight``
+    is the number of those keys. Should two groups ever get the same number,
+    they meet as one, which costs comparisons but no links.
+    """
+    return shared.where("early").groupBy(F.col("group").alias("key"), "id").agg(F.count("*").alias("weight"))
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,10 +132,18 @@ def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, common, both``: shared shingles and the sum of the set sizes."""
-    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "left", "right").mapInArrow(_overlap, "a long, b long, common long, both long")
+    """``a, b, common, both``: shared shingles and the sum of the set sizes.
+
+    The pairs are stored first: where they are few, Spark sends them to the sets,
+    and only the sets that are compared travel.
+    """
+    spark = pairs.sparkSession
+    folder = new_run_dir(spark, "pairs")
+    pairs.select("a", "b").write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+    a = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+    b = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+    return a.join(b, ["a", "b"]).select("a", "b", "left", "right").mapInArrow(_overlap, "a long, b long, common long, both long")
 
 
 def passes(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
