@@ -36,11 +36,12 @@ def exact_duplicates(
     """One row per document: ``id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they agree after `one_space`. Of equal texts the
-    smallest id stays (nulls sort last). Rows that repeat an id with an equal
-    text are one document and come back once, though ``group_size`` counts
-    them. Null texts are empty texts; an empty table gives no rows. Other
-    columns are ignored. ``text_sha256`` describes the text; it plays no part
-    in finding duplicates.
+    smallest id stays (nulls sort last); where several rows have it, one of
+    them does. Every row comes back and is judged by its own text, also where
+    ids are repeated or null. Null texts are empty texts; an empty table gives
+    no rows. Other columns are ignored. ``text_sha256`` describes the text and
+    tells groups apart whose smallest ids are the same; it plays no part in
+    finding duplicates.
 
     A group holding a large share of all rows is counted before it is shuffled,
     and its members join their count in as many tasks as adaptive execution
@@ -51,37 +52,47 @@ def exact_duplicates(
     body = one_space(F.col(text_col))
     level = docs.select(
         F.col(id_col).alias("id"),
-        F.lit(None).cast(docs.schema[id_col].dataType).alias("group"),
+        F.monotonically_increasing_id().alias("row"),
         F.sha2(body.cast("binary"), 256).alias("sha"),
         body.cast("binary").alias("rest"),
-    )
+    ).withColumn("group", F.when(F.lit(False), _name()))
     width, done, rounds = first_bytes, [], 0
     while True:
         path = f"{folder}/{rounds}"
         _split(level, width).write.parquet(path)
         split = spark.read.parquet(path)
-        done.append(split.where("settled").select("id", "group", "size", "sha"))
-        level = split.where("NOT settled").select("id", "group", "sha", "rest")
+        done.append(split.where("settled").select("id", "row", "group", "size", "sha"))
+        level = split.where("NOT settled").select("id", "row", "group", "sha", "rest")
         if level.isEmpty():
             break
         rounds += 1
         width *= growth
     found = reduce(DataFrame.unionAll, done)
-    alone = found.where("size = 1")
-    shared = found.where("size > 1").dropDuplicates(["id", "group"])
-    return alone.unionAll(shared).select(
-        F.col("id").alias(id_col),
-        F.col("group").alias("keep_id"),
-        F.col("size").alias("group_size"),
-        F.col("id").eqNullSafe(F.col("group")).alias("kept"),
-        F.col("sha").alias("text_sha256"),
+    smallest = found.where(F.col("id").eqNullSafe(F.col("group.id")) & (F.col("size") > 1))
+    # Where several rows of a group have its smallest id, the first of them stays.
+    tied = smallest.groupBy("group").agg(F.min("row").alias("first"), F.count("*").alias("ties")).where("ties > 1")
+    tied.select("group", "first").write.parquet(f"{folder}/tied")
+    f, t = found.alias("f"), spark.read.parquet(f"{folder}/tied").alias("t")
+    alone = F.col("f.size") == 1
+    return f.join(t, F.col("f.group") == F.col("t.group"), "left").select(
+        F.col("f.id").alias(id_col),
+        F.when(alone, F.col("f.id")).otherwise(F.col("f.group.id")).alias("keep_id"),
+        F.col("f.size").alias("group_size"),
+        (alone | (F.col("f.id").eqNullSafe(F.col("f.group.id")) & F.coalesce(F.col("f.row") == F.col("t.first"), F.lit(True)))).alias("kept"),
+        F.col("f.sha").alias("text_sha256"),
     )
 
 
+def _name() -> Column:
+    """What a group is called after its first member; null ids come last."""
+    return F.struct(F.col("id").isNull().alias("late"), "id", "sha")
+
+
 def _split(level: DataFrame, width: int) -> DataFrame:
-    """Splits every group by its next ``width`` bytes; a group is named by its smallest id."""
+    """Splits every group by its next ``width`` bytes; documents that are alone then have no group."""
     digits = level.select(
         "id",
+        "row",
         "group",
         "sha",
         "rest",
@@ -90,7 +101,7 @@ def _split(level: DataFrame, width: int) -> DataFrame:
     )
     twins = (
         digits.groupBy("group", "digit", "ended")
-        .agg(F.min("id").alias("least"), F.count("*").alias("size"))
+        .agg(F.min(_name()).alias("least"), F.count("*").alias("size"))
         .where("size > 1")
     )
     d, t = digits.alias("d"), twins.alias("t")
@@ -99,11 +110,11 @@ def _split(level: DataFrame, width: int) -> DataFrame:
         & (F.col("d.digit") == F.col("t.digit"))
         & (F.col("d.ended") == F.col("t.ended"))
     )
-    alone = F.col("t.size").isNull()
-    settled = alone | F.col("d.ended")
+    settled = F.col("t.size").isNull() | F.col("d.ended")
     return d.join(t, same, "left").select(
         "d.id",
-        F.when(alone, F.col("d.id")).otherwise(F.col("t.least")).alias("group"),
+        "d.row",
+        F.col("t.least").alias("group"),
         F.coalesce("t.size", F.lit(1).cast("long")).alias("size"),
         "d.sha",
         settled.alias("settled"),

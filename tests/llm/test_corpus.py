@@ -42,15 +42,18 @@ def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_exact_duplicates_match_grouping_by_text(docs, nothing):
-    rows = [(r["doc_id"], re.sub(r"[ \t\n\x0b\f\r]+", " ", r["text"] or "")) for r in docs.collect()]
-    want = set()
-    for i, t in rows:
-        same = [j for j, u in rows if u == t]
-        keep = min((j for j in same if j is not None), default=None)
-        want.add((i, keep, len(same), i == keep, sha(t)))
+def test_exact_duplicates_match_grouping_by_text(spark, docs, nothing):
+    odd = [(2, "copy"), (2, "unique"), (2, "copy"), (1, "copy"), (None, "copy"), (None, "this"), (None, "this"), (None, "that"), (7, "twice"), (7, "twice")]
+    docs = docs.select("doc_id", "text").unionAll(spark.createDataFrame(odd, "doc_id long, text string"))
+    groups = {}
+    for r in docs.collect():
+        groups.setdefault(re.sub(r"[ \t\n\x0b\f\r]+", " ", r["text"] or ""), []).append(r["doc_id"])
+    want = []
+    for text, ids in groups.items():
+        ids.sort(key=lambda i: (i is None, i))
+        want += [(i, ids[0], len(ids), n == 0, sha(text)) for n, i in enumerate(ids)]
     got = [tuple(r) for r in exact_dedup.exact_duplicates(docs, first_bytes=2, growth=3).collect()]
-    assert len(got) == len(set(got)) and set(got) == want
+    assert sorted(got, key=repr) == sorted(want, key=repr)
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
