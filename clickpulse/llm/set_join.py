@@ -15,6 +15,8 @@ from clickpulse.session import new_run_dir
 # Bits of the filter that tells tasks which sets to compare; beyond some ten
 # million of those it lets others through as well, which costs time but no links.
 FILTER_BITS = 1 << 27
+# Sets whose keys are dealt to their buckets at a time, to keep workers small.
+DEALT_SETS = 4_000
 
 
 def set_digest(hashes: np.ndarray) -> int:
@@ -26,7 +28,7 @@ def _dealt(buckets: int):
     """Turns ids and their keys into packed columns, one row per bucket of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, DEALT_SETS) for whole in batches for at in range(0, whole.num_rows, DEALT_SETS)):
             # Equal sets have equal ids and keys: one of each will do.
             batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
             column = batch.column(1)

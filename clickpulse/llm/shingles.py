@@ -6,7 +6,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 # Texts are hashed in blocks of at most this many bytes, or one text.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
