@@ -178,7 +178,7 @@ def similar_documents(
         pivots = placed.groupBy("key").agg(F.min_by(F.struct("id", "component"), turn).alias("pivot"))
         near = placed.join(pivots, "key").where("component != pivot.component").groupBy(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).agg(F.sum("weight").alias("c"))
         if rounds:
-            near = _hopeful(near.join(seen, ["a", "b"], "left_anti"), sizes, percent)
+            near = possible(_weighed(near.join(seen, ["a", "b"], "left_anti"), groups), sizes, percent)
         else:
             near = possible(near, sizes, percent).groupBy("b").agg(F.max_by("a", F.struct("c", -F.col("a"))).alias("a"))
         measured(near.select("a", "b"), sets).write.parquet(f"{folder}/regions/round={rounds}")
@@ -198,7 +198,8 @@ def similar_documents(
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
         .where("low != high")
     )
-    homes = placed.join(several, "key").groupBy("id").agg(F.max(F.struct("size", "key")).alias("home"))
+    placed.join(several, "key").groupBy("id").agg(F.max(F.struct("size", "key")).alias("home")).write.parquet(f"{folder}/homes")
+    homes = spark.read.parquet(f"{folder}/homes")
     part = F.expr(f"xxhash64(id) % (home.size div {NEIGHBOURS} + 1)")
     sets.join(homes, "id").repartition("home.key", part).select("id", "shingles").write.parquet(f"{folder}/boundary-sets")
     near_sets = spark.read.parquet(f"{folder}/boundary-sets")
@@ -230,10 +231,11 @@ def similar_documents(
     )
 
 
-def _hopeful(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes alone allow them to be similar."""
-    a, b = (sizes.select(F.col("id").alias(x), F.col("n").alias(f"n{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+def _weighed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b, c``: how many first shingles the two share in all their groups."""
+    a = groups.select("key", F.col("id").alias("a"))
+    b = groups.select("key", F.col("id").alias("b"), "weight")
+    return pairs.select("a", "b").join(a, "a").join(b, ["key", "b"]).groupBy("a", "b").agg(F.sum("weight").alias("c"))
 
 
 def _all_components(links: DataFrame, groups: DataFrame) -> DataFrame:
