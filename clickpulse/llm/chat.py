@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.arrow_text import small_batches
-from clickpulse.llm.packing import WordTokenizer
+from clickpulse.llm.packing import word_tokenizer
 
 BUDGET_TOKENS = 4096
 HISTORY_TOKENS = 1024
@@ -147,11 +147,11 @@ class _Part:
 
 def _formatted(tokenizer_file: str, budget: int, history: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = WordTokenizer(tokenizer_file), _Part(budget, history)
+        tokenizer, part = word_tokenizer(tokenizer_file), _Part(budget, history)
         for batch in small_batches(batches, 4, 4_000_000):
             conv, place, kind, role, text = (column.to_pylist() for column in batch.columns)
             rendered = [render(*turn) for turn in zip(role, text, strict=True)]
-            ids = tokenizer.ids(["".join(pieces).encode() for pieces in rendered])
+            ids = [tokenizer.ids("".join(pieces).encode()) for pieces in rendered]
             windows = []
             for key, kind_, *turn in zip(zip(conv, place, strict=True), kind, role, rendered, map(len, ids), strict=True):
                 if key != part.key:
@@ -208,7 +208,7 @@ def format_conversations(
     Returns one row per window: ``conv_id``, its place (``part``, ``window``),
     ``text``, the spans of ``loss`` in it (code points, end exclusive), how many
     turns at its start are ``repeated``, its ``tokens``, and whether it holds the
-    ``whole`` conversation. ``tokenizer_file`` is one that `WordTokenizer` reads.
+    ``whole`` conversation. ``tokenizer_file`` is one that `packing.WordTokenizer` reads.
 
     Turns go by ``turn`` (nulls first), then role, then text; repeated rows are
     turns like any other. A null role or text is an empty one, and rows without

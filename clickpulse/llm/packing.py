@@ -15,11 +15,11 @@ looking up each one's place are Spark jobs over all of them.
 
 from __future__ import annotations
 
-import itertools
 import re
-import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +31,18 @@ from clickpulse.session import new_run_dir
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-# Words whose tokens a task remembers before it starts over.
+# Words whose tokens a worker remembers before it starts over.
 REMEMBERED_WORDS = 1_000_000
 PIECES = "id {id}, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of texts as little-endian bytes, remembering the words it has seen.
+class WordTokenizer(dict):
+    """Token ids of words as little-endian bytes, worked out when a word is first looked up.
 
     For tokenizers that lower-case, split letters from punctuation and never
     join characters across a space. Words of Latin letters go straight to the
-    tokenizer's merges; all others pass through the whole tokenizer.
+    tokenizer's merges, once for all their spellings in upper and lower case and
+    the punctuation behind them; all others pass through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -51,55 +52,52 @@ class WordTokenizer:
         self.merges = self.tokenizer.model.tokenize
         bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): bytewise.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.translate(_BLANKS).split(b" ") for text in texts]
-        new = set(itertools.chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(itertools.chain.from_iterable(split))
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[bytes]) -> None:
-        known, other = self.known, []
-        stems: dict[str, bytes] = {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            plain = _LATIN_WORD(text.lower())
-            if plain:
-                letters, marks = plain.groups()
-                if letters not in stems:
-                    stems[letters] = _packed(self.merges(letters.translate(self.letters)))
-                known[word] = stems[letters] + _packed(self.merges(marks)) if marks else stems[letters]
-            else:
-                other.append((word, text))
-        # All the others make one text; its ids go back to the words they lie in.
-        starts = np.cumsum([0, *(len(text) + 1 for _, text in other)])
-        found = self.tokenizer.encode(" ".join(text for _, text in other), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
-        known.update((word, ids[a:b]) for (word, _), a, b in zip(other, cuts, cuts[1:], strict=False))
-
-
-def _packed(tokens: list) -> bytes:
-    return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-
-_LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,!?;:|]*)").fullmatch
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        plain = _LATIN_WORD(text.lower())
+        if not plain:
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self._merged(plain[2])
+        elif (stem := plain[1].encode()) != word:
+            ids = self[stem]
+        else:
+            ids = self._merged(plain[1] if word.isascii() else plain[1].translate(self.letters))
+        self[word] = ids
+        return ids
+
+    def _merged(self, letters: str) -> bytes:
+        return _packed([t.id for t in self.merges(letters)])
+
+    def ids(self, text: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.translate(_BLANKS).split(b" ")))
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker, which later tasks find with the words it knows."""
+    return WordTokenizer(path)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+_LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([!#-&*-.:;=?@^|~]*)").fullmatch
 _BLANKS = bytes(0x20 if c in b" \t\n\r" else c for c in range(256))
 
 
 def _cut(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(path), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(path), _packed([END_OF_DOCUMENT])
         for batch in small_batches(batches, 1, 4_000_000):
             data, bounds = flat_text(batch.column(1))
             bounds, rows = bounds.tolist(), []
-            texts = [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-            for i, ids in enumerate(tokenizer.ids(texts)):
-                ids += end
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+                ids = tokenizer.ids(bytes(data[a:b])) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((i, piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -6,6 +6,8 @@ import itertools
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,9 +143,12 @@ def test_packing_keeps_every_token_and_wastes_little(docs, nothing):
     rows = packing.pack(packing.document_pieces(docs, path, capacity=capacity), capacity).collect()
     for r in docs.where("doc_id is not null").collect():
         ids = tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
+        ids.append(packing.END_OF_DOCUMENT)
         mine = {p["piece"]: p for p in rows if p["doc_id"] == r["doc_id"]}
-        assert sum(p["length"] for p in mine.values()) == len(ids) + 1
-        assert [mine[k]["start"] for k in sorted(mine)] == list(range(0, len(ids) + 1, capacity))
+        for p in mine.values():
+            assert p["ids_crc32"] == zlib.crc32(np.array(ids[p["start"] : p["start"] + p["length"]], "<u4").tobytes())
+        assert sum(p["length"] for p in mine.values()) == len(ids)
+        assert [mine[k]["start"] for k in sorted(mine)] == list(range(0, len(ids), capacity))
     filled = {}
     for r in rows:
         filled.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -154,6 +159,28 @@ def test_packing_keeps_every_token_and_wastes_little(docs, nothing):
     assert packing.pack(packing.document_pieces(nothing, path)).count() == 0
 
 
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "It's ISN'T don't, Straße ÉTÉ é\u0301 word... wOrd;- a|b <b> $5.00 x=y {z} 日本語 мир\tnaïve\u00a0space\r\n ñ!!! ---"
+    assert packing.WordTokenizer(path).ids(text.encode()) == np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_packing_uses_hardly_more_sequences_than_plain_best_fit(seed):
+    rng, capacity = random.Random(seed), 256
+    lengths = [min(capacity, 1 + int(rng.expovariate(1 / 60))) for _ in range(1_500)]
+    places = packing.plan_sequences(Counter(lengths), capacity)
+    gaps = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= n]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append(min(fitting, default=capacity) - n)
+    assert len({s + i for _, _, n, s, _ in places for i in range(n)}) <= 1.02 * len(gaps) + 1
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rng = random.Random(3)
     long = "".join(rng.choice("aß\r\n<>WARC/1.1 ") for _ in range(9_000))
