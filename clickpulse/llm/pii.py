@@ -1,13 +1,16 @@
 """Personal data, by rules and by a character-level BiLSTM with CRF transitions.
 
-Rules find e-mail addresses, IP addresses, payment cards and phone numbers. A
-network that has learned their spans tags every character near a digit or an
-"@", which any of them holds; it reads overlapping windows, and each character
-takes its tag from the window that shows most text on both sides of it.
+Rules find e-mail addresses, IP addresses, payment cards and phone numbers in
+their usual forms. A network tags every character of every text, and so finds
+forms that the rules miss: "ann at mail dot com", numbers with other separators.
+It learns from what the rules find in a sample and from the same data written
+otherwise. It reads overlapping windows, and each character takes its tag from
+the window that shows most text on both sides of it.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 
@@ -22,7 +25,13 @@ KINDS = ("email", "ip", "card", "phone")
 LEARNED = tuple(f"learned_{k}" for k in KINDS)
 TAGS = 1 + len(KINDS)
 SAMPLE_ROWS = 1_500
-WINDOW, STRIDE, HIDDEN, CLASSES = 64, 32, 16, 14
+HIDDEN, CLASSES = 8, 18
+# Windows to learn from, and longer ones to read with, which overlap less.
+WINDOW, STRIDE = 64, 32
+READ_WINDOW, READ_STRIDE = 160, 128
+# One window in so many without personal data is learned from.
+PLAIN_WINDOWS = 12
+READ_BATCH = 2_048
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -65,25 +74,45 @@ def by_rule(text: str) -> list[Span]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= sum(map(str.isdigit, m[0])) <= 15]
 
 
-_CLASS = np.full(128, 12, np.int64)
-for _n, _chars in enumerate(("0123456789", ".", "@", "+", "-", "(", ")", " ", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "%_", "\n\t\r")):
+_CLASS = np.full(128, CLASSES - 2, np.int64)
+# The letters of "at" and "dot" have classes of their own.
+for _n, _chars in enumerate(("0123456789", ".", "@", "+", "-", "()[]", " ", "bcefghijklmnpqrsuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "%_", "\n\t\r", "a", "t", "d", "o", "/")):
     _CLASS[[ord(c) for c in _chars]] = _n
 
 
-def windows(text: str) -> list[int]:
-    """Starts of overlapping windows over everything within half a window of a digit or "@"."""
-    out: list[int] = []
-    for m in _NEAR.finditer(text):
-        first = max(0, (m.start() - STRIDE) // STRIDE)
-        out.extend(STRIDE * k for k in range(first, m.start() // STRIDE + 2) if not out or STRIDE * k > out[-1])
-    return [s for s in out if s < len(text)]
-
-
-def encoded(text: str, start: int) -> np.ndarray:
-    points = np.frombuffer(text[start : start + WINDOW].encode("utf-32-le", "replace"), np.uint32)
-    out = np.full(WINDOW, CLASSES - 1)
-    out[: len(points)] = np.where(points < 128, _CLASS[np.minimum(points, 127)], 12)
-    return out
+def encoded(text: str, size: int, stride: int) -> np.ndarray:
+    """Character classes of overlapping windows that cover the whole text, one row each."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    count = max(1, -(-(len(points) - size) // stride) + 1) if len(points) else 0
+    out = np.full(max(0, count - 1) * stride + size, CLASSES - 1, np.uint8)
+    out[: len(points)] = np.where(points < 128, _CLASS[np.minimum(points, 127)], CLASSES - 2)
+    return np.lib.stride_tricks.sliding_window_view(out, size)[::stride][:count]
+
+
+def written_otherwise(kind: str, found: str, rng: random.Random) -> str:
+    """The same personal data in a form that no rule knows."""
+    if kind == "email":
+        at, dot = rng.choice(((" at ", " dot "), (" (at) ", "."), ("[at]", "[dot]"), (" @ ", ".")))
+        return found.replace("@", at).replace(".", dot)
+    if kind == "ip":
+        return found.replace(".", rng.choice(("-", " . ", "[.]")))
+    digits, mark = re.sub("[^0-9]", "", found), rng.choice(("/", ".", " / "))
+    if kind == "card":
+        return mark.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    return f"00{digits[:-7]}{mark}{digits[-7:-4]}{mark}{digits[-4:]}"
+
+
+def possible(kind: str, found: str) -> bool:
+    """Whether a span tagged by the network holds what its kind needs, whatever the separators."""
+    numbers = re.findall("[0-9]+", found)
+    digits = "".join(numbers)
+    if kind == "email":
+        return bool(re.search(r"[a-z0-9]\W*(@|\bat\b)\W*[a-z0-9-]+\W*(\.|\bdot\b)\W*[a-z]", found, re.I))
+    if re.search("[A-Za-z]", found):
+        return False
+    if kind == "ip":
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits.removeprefix("00")) <= 15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -123,9 +152,39 @@ class TagModel:
         both = np.concatenate((ahead, behind[::-1], np.ones((*ahead.shape[:2], 1))), axis=2)
         return both @ self.tags, both, [kept, kept_back]
 
+    def _fast_scores(self, x: np.ndarray) -> np.ndarray:
+        """What `scores` gives first, windows last, for reading many texts: single precision, one tanh for all gates."""
+        steps, n = x.shape[1], len(x)
+        total = np.empty((steps, TAGS, n), np.float32)
+        total[:] = self.tags[-1][:, None]
+        half = np.repeat((0.5, 1), (3 * HIDDEN, HIDDEN))[:, None]
+        for d in (0, 1):
+            weights = (half * np.vstack((self.states[d], self.inputs[d])).T).astype(np.float32)
+            tags = self.tags[d * HIDDEN : (d + 1) * HIDDEN].T.astype(np.float32)
+            seen, c = np.zeros((HIDDEN + CLASSES, n), np.float32), np.zeros((HIDDEN, n), np.float32)
+            for t in range(steps) if d == 0 else reversed(range(steps)):
+                seen[HIDDEN:] = x[:, t] == np.arange(CLASSES)[:, None]
+                gates = weights @ seen
+                np.tanh(gates, out=gates)
+                gates[: 3 * HIDDEN] = 0.5 * gates[: 3 * HIDDEN] + 0.5
+                c = gates[HIDDEN : 2 * HIDDEN] * c + gates[:HIDDEN] * gates[3 * HIDDEN :]
+                seen[:HIDDEN] = gates[2 * HIDDEN : 3 * HIDDEN] * np.tanh(c)
+                total[t] += tags @ seen[:HIDDEN]
+        return total
+
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The likeliest tags of each window (Viterbi)."""
-        scores, _, _ = self.scores(x)
+        scores = self._fast_scores(x)
+        out = np.zeros(x.shape, np.int8)
+        # With all tags taken as one, as good as the best of them: where even that loses, there is only plain text.
+        moves, gain = self.moves - self.moves[0, 0], scores[:, 1:].max(axis=1) - scores[:, 0]
+        plain, tagged = np.zeros(len(x)), gain[0]
+        for g in gain[1:]:
+            plain, tagged = np.maximum(plain, tagged + moves[1:, 0].max()), np.maximum(tagged + moves[1:, 1:].max(), plain + moves[0, 1:].max()) + g
+        open_ = np.flatnonzero(np.maximum(plain, tagged) > 0)
+        if not len(open_):
+            return out
+        scores = scores[:, :, open_].transpose(0, 2, 1)
         best, back = scores[0], []
         for s in scores[1:]:
             paths = best[:, :, None] + self.moves
@@ -133,8 +192,9 @@ class TagModel:
             best = paths.max(axis=1) + s
         tags = [best.argmax(axis=1)]
         for b in reversed(back):
-            tags.append(b[np.arange(len(x)), tags[-1]])
-        return np.array(tags[::-1]).T
+            tags.append(b[np.arange(len(open_)), tags[-1]])
+        out[open_] = np.array(tags[::-1]).T
+        return out
 
     def slopes(self, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         """Gradient of the mean negative log-likelihood of the tag sequences."""
@@ -170,7 +230,7 @@ class TagModel:
         return [g / n for g in (inputs, states, np.einsum("tnh,tnk->hk", both, error), moved)]
 
 
-def fit(x: np.ndarray, y: np.ndarray, steps: int = 150, batch: int = 96, seed: int = 5) -> TagModel:
+def fit(x: np.ndarray, y: np.ndarray, steps: int = 300, batch: int = 96, seed: int = 5) -> TagModel:
     """Adam on random batches of windows."""
     rng = np.random.default_rng(seed)
     shapes = ((2, CLASSES, 4 * HIDDEN), (2, HIDDEN, 4 * HIDDEN), (2 * HIDDEN + 1, TAGS), (TAGS, TAGS))
@@ -187,17 +247,32 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 150, batch: int = 96, seed: i
     return model
 
 
-def labelled_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of sample texts, each character tagged with the kind of the span it lies in."""
-    x, y = [], []
+def labelled_windows(texts: list[str], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of sample texts, each character tagged with the kind of the span it lies in.
+
+    Every text with personal data comes twice: as it is, and with that data written otherwise.
+    """
+    rng, x, y = random.Random(seed), [np.zeros((0, WINDOW), np.uint8)], [np.zeros((0, WINDOW), np.int8)]
     for text in texts:
-        tags = np.zeros(len(text) + WINDOW, np.int64)
-        for kind, a, b in by_rule(text):
-            tags[a:b] = 1 + KINDS.index(kind)
-        for start in windows(text):
-            x.append(encoded(text, start))
-            y.append(tags[start : start + WINDOW])
-    return np.array(x, np.int64).reshape(-1, WINDOW), np.array(y, np.int64).reshape(-1, WINDOW)
+        found = by_rule(text)
+        for change in (False, True)[: 1 + bool(found)]:
+            parts, tags, at = [], [], 0
+            for kind, a, b in sorted(found, key=lambda s: s[1:]):
+                if a < at:
+                    continue
+                data = written_otherwise(kind, text[a:b], rng) if change else text[a:b]
+                parts += text[at:a], data
+                tags += np.zeros(a - at, np.int8), np.full(len(data), 1 + KINDS.index(kind), np.int8)
+                at = b
+            windows = encoded("".join((*parts, text[at:])), WINDOW, STRIDE)
+            of_text = np.zeros(len(windows) * STRIDE + WINDOW, np.int8)
+            marked = np.concatenate((*tags, of_text[:0]))
+            of_text[: len(marked)] = marked
+            labels = np.lib.stride_tricks.sliding_window_view(of_text, WINDOW)[::STRIDE][: len(windows)]
+            chosen = labels.any(axis=1) | (rng.randrange(PLAIN_WINDOWS) == np.arange(len(windows)) % PLAIN_WINDOWS)
+            x.append(windows[chosen])
+            y.append(labels[chosen])
+    return np.concatenate(x), np.concatenate(y).astype(np.int64)
 
 
 def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id", text_col: str = "text") -> TagModel:
@@ -205,26 +280,36 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id", text
     return fit(*labelled_windows(sample_texts(docs, rows, F.col(text_col).rlike("[0-9@]"), id_col, text_col)))
 
 
+def _tagged(texts: list[str], model: TagModel) -> list[np.ndarray]:
+    """The tag of every character of every text."""
+    parts = [encoded(t, READ_WINDOW, READ_STRIDE) for t in texts]
+    windows = np.concatenate(parts) if parts else np.zeros((0, READ_WINDOW), np.uint8)
+    tags = np.concatenate([np.zeros((0, READ_WINDOW), np.int8), *(model.decode(windows[k : k + READ_BATCH]) for k in range(0, len(windows), READ_BATCH))])
+    out, first, margin = [], 0, (READ_WINDOW - READ_STRIDE) // 2
+    for text, part in zip(texts, parts, strict=True):
+        mine = tags[first : first + len(part)]
+        first += len(part)
+        # Where two windows overlap, the first half of what they share is the earlier one's.
+        middle = mine[:, margin : margin + READ_STRIDE].ravel()
+        out.append(np.concatenate((mine[0, :margin], middle, mine[-1, margin + READ_STRIDE :]))[: len(text)] if len(part) else middle)
+    return out
+
+
 def _find(texts: list[str], model: TagModel) -> list[tuple[list[Span], list[Span]]]:
-    places = [(i, s) for i, t in enumerate(texts) for s in windows(t)]
-    tagged: dict[int, np.ndarray] = {}
-    before = None
-    for k in range(0, len(places), 1024):
-        part = places[k : k + 1024]
-        for (i, start), tags in zip(part, model.decode(np.array([encoded(texts[i], s) for i, s in part])), strict=True):
-            if i not in tagged:
-                tagged[i] = np.zeros(len(texts[i]), np.int8)
-            # Where two windows overlap, the first half of what they share is the earlier one's.
-            fresh = STRIDE // 2 if before == (i, start - STRIDE) else 0
-            end = min(WINDOW, len(texts[i]) - start)
-            tagged[i][start + fresh : start + end] = tags[fresh:end]
-            before = (i, start)
     out = []
-    for i, text in enumerate(texts):
-        rules, added = by_rule(text), []
-        for tag, a, b in _runs(tagged[i]) if i in tagged else ():
-            if "@" in text[a:b] or sum(map(str.isdigit, text[a:b])) >= 7:
-                added.append((LEARNED[tag - 1], a, b))
+    for text, tags in zip(texts, _tagged(texts, model), strict=True):
+        rules, added, last = by_rule(text), [], 0
+        for tag, a, b in _runs(tags):
+            # A word or number that is tagged in part belongs to the span as a whole.
+            while last < a and text[a - 1].isalnum() and text[a].isalnum():
+                a -= 1
+            while b < len(text) and text[b - 1].isalnum() and text[b].isalnum():
+                b += 1
+            # The network tells where the data is; of numbers, the digits tell more surely which kind.
+            kinds = [k for k in (KINDS[tag - 1], *KINDS[1:]) if a >= last and possible(k, text[a:b])]
+            if kinds:
+                added.append((f"learned_{kinds[0]}", a, b))
+            last = max(last, b)
         out.append((rules, apart(added, rules)))
     return out
 

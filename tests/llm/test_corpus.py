@@ -315,3 +315,62 @@ def test_sample_does_not_depend_on_partitions(docs, nothing):
     assert sorted(every) == sorted(r["text"] for r in docs.collect() if r["text"] and len(r["text"]) <= 20_000)
     assert drawn(docs, 5) == drawn(docs.repartition(7), 5) == every[:5]
     assert drawn(nothing, 5) == []
+
+
+def made_up_contacts(rng):
+    """A sentence with personal data made up for this test."""
+    card = f"4{rng.randrange(10**14):014}"
+    card += next(d for d in "0123456789" if pii.luhn(card + d))
+    data = (f"{rng.choice(WORDS[:8])}{rng.randrange(99)}@mail.example.com", f"10.{rng.randrange(256)}.0.{rng.randrange(256)}", card, f"+1 555 {rng.randrange(1000):03} {rng.randrange(10**4):04}")
+    return rng.choice(data)
+
+
+def test_network_finds_personal_data_that_no_rule_knows():
+    rng = random.Random(4)
+    texts = [f"{made_up_text(i, 15, 9)}, {made_up_contacts(rng)}, {made_up_text(i + 900, 15, 9)}" for i in range(600)]
+    model = pii.fit(*pii.labelled_windows(texts[:450]))
+    found = 0
+    for text in texts[450:]:
+        [(kind, a, b)] = pii.by_rule(text)
+        other = pii.written_otherwise(kind, text[a:b], rng)
+        [(_, added)] = pii._find([text[:a] + other + text[b:]], model)
+        found += any(start <= a + 2 and end >= a + len(other) - 5 for _, start, end in added)
+    assert found >= 0.8 * 150
+    clean = [made_up_text(i, 300, 9) for i in range(2_000, 2_050)]
+    assert sum(len(added) for _, added in pii._find(clean, model)) <= 2
+    assert pii._find(["", "é"], model) == [([], []), ([], [])]
+
+
+def test_quick_decoding_gives_the_likeliest_tags():
+    rng = np.random.default_rng(6)
+    shapes = ((2, pii.CLASSES, 4 * pii.HIDDEN), (2, pii.HIDDEN, 4 * pii.HIDDEN), (2 * pii.HIDDEN + 1, pii.TAGS), (pii.TAGS, pii.TAGS))
+    model = pii.TagModel(*(rng.normal(0, 0.7, s) for s in shapes))
+    model.tags[-1, 0] += 1.5
+    x = rng.integers(0, pii.CLASSES, (300, 5)).astype(np.uint8)
+    scores, _, _ = model.scores(x)
+    paths = np.array(list(itertools.product(range(pii.TAGS), repeat=5)))
+    total = sum(scores[t][:, paths[:, t]] for t in range(5)) + sum(model.moves[paths[:, t], paths[:, t + 1]] for t in range(4))
+    best = paths[total.argmax(axis=1)]
+    assert (best == 0).all(axis=1).any() and best.any()
+    assert (model.decode(x) == best).all()
+
+
+def test_rules_equal_their_plain_patterns():
+    # Random strings of the characters that matter, made up for this test.
+    rng = random.Random(11)
+    size = lambda m: sum(map(str.isdigit, m[0]))
+    plain = [
+        (pii, "email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (pii, "ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        (pii, "card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= size(m) <= 19 and pii.luhn(re.sub("[ -]", "", m[0]))),
+        (pii, "phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= size(m) <= 15),
+        (secrets, "assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+        (secrets, "access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+        (secrets, "hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+    ]
+    parts = ["a@b", ".c", "@", ".", "1.2.3.4", "255", "256.", "4111 1111 1111 1111", "-", " ", "+1", "(555)", "0101", "7", "é", "\n", "AKIA", "ABCDEFGH", "token", "=", ": ", "'", "deadbeef", "API_KEY"]
+    for _ in range(3_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 25)))
+        for module, kind, pattern, fits in plain:
+            want = [m.span() for m in re.finditer(pattern, text) if fits(m)]
+            assert [(a, b) for k, a, b in module.by_rule(text) if k == kind] == want, (kind, text)
