@@ -31,7 +31,8 @@ WINDOW, STRIDE = 64, 32
 READ_WINDOW, READ_STRIDE = 160, 128
 # One window in so many without personal data is learned from.
 PLAIN_WINDOWS = 12
-READ_BATCH = 2_048
+# Windows read side by side: few enough to stay in the processor's cache and on one thread.
+READ_BATCH = 512
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
