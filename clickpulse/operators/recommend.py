@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.joins import broadcast_if_small
 from clickpulse.schemas import OTHER_BEHAVIORS, PAGE_VIEW
 from clickpulse.session import new_run_dir
 
@@ -39,6 +40,13 @@ def known_events(events: DataFrame) -> DataFrame:
     return events.where(known).select("userid", "itemid", "categoryid", "behavior", "timestamp").distinct()
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once, so that what reads them several times doesn't work them out again."""
+    folder = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 @dataclass(frozen=True)
 class Tastes:
     """Counts of users and items, kept as tables.
@@ -87,6 +95,7 @@ class Tastes:
 def learn_weights(events: DataFrame, steps: int = LEARNING_STEPS) -> dict[str, float]:
     """How much each habit counts, from users' last events and the counts of all others."""
     last, others = split_last_events(events)
+    others = _stored(others, "others")
     folder = new_run_dir(events.sparkSession, "habits")
     Tastes.count(others).habits(last.select("userid", "itemid")).write.parquet(folder)
     seen = events.sparkSession.read.parquet(folder)
@@ -104,21 +113,27 @@ def learn_weights(events: DataFrame, steps: int = LEARNING_STEPS) -> dict[str, f
 def recommend(events: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     """The ``n`` most likely next items of every user: ``userid, rank, itemid, score``.
 
-    Items that a user knows already may come again. Only those, the first ``n``
-    of each category that the user likes and the first ``n`` of all can be among
-    the best, so no user is compared with all items.
+    Items that a user knows already may come again. Only those, the first items
+    of the ``n`` categories whose first item suits the user best and the first
+    ``n`` of all can be among the best, so no user is compared with all items.
     """
+    events = _stored(events, "events")
     weights, tastes = learn_weights(events), Tastes.count(events)
     again, taste, popular = (weights[habit] for habit in HABITS)
     by_category = Window.partitionBy("category").orderBy(F.desc("in_category"), "itemid")
-    leading = tastes.items.withColumn("place", F.row_number().over(by_category)).where(F.col("place") <= n).drop("place")
+    leading = _stored(tastes.items.withColumn("place", F.row_number().over(by_category)).where(F.col("place") <= n), "leading")
     best = tastes.items.orderBy(F.desc("overall"), "itemid").limit(n).agg(F.collect_list(F.struct("itemid", (F.col("overall") * popular).alias("score")))).scalar()
 
     liked = F.col("liking") * F.col("in_category") * taste + F.col("overall") * popular
     known = tastes.pairs.join(tastes.items.drop("category"), "itemid").join(tastes.users, ["userid", "category"])
+    # The item at a place of a user's category has all before it there ahead, and the first of each better category.
+    by_user = Window.partitionBy("userid").orderBy(liked.desc(), "itemid")
+    firsts = tastes.users.join(broadcast_if_small(leading.where("place = 1").drop("place")), "category")
+    categories = firsts.withColumn("turn", F.row_number().over(by_user)).where(F.col("turn") <= n).select("userid", "category", "liking", "turn")
+    fresh = categories.join(broadcast_if_small(leading), "category").where(F.col("turn") + F.col("place") <= n + 1)
     found = [
         known.select("userid", "itemid", (F.col("again") * again + liked).alias("score")),
-        tastes.users.join(leading, "category").select("userid", "itemid", liked.alias("score")),
+        fresh.select("userid", "itemid", liked.alias("score")),
         tastes.users.select("userid").distinct().select("userid", F.inline(best)),
     ]
     # An item found in several ways has its full score in the first of them, which is the highest.

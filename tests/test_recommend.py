@@ -53,6 +53,22 @@ def test_lists_equal_a_comparison_with_all_items(spark):
         assert got[u] == pytest.approx(sorted(scores, reverse=True)[:3])
 
 
+def test_lists_hold_the_best_of_many_categories(spark):
+    rng = random.Random(8)
+    rows = [(rng.randrange(1, 5), i, i % 20, "pv", t) for t in range(600) for i in [rng.randrange(1, 90)]]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    weights = recommend.learn_weights(events)
+    pair, item, user = Counter((r[0], r[1]) for r in rows), Counter(r[1] for r in rows), Counter(r[0] for r in rows)
+    liking, category = Counter((r[0], r[2]) for r in rows), Counter(r[2] for r in rows)
+    got = {u: [] for u in user}
+    for row in recommend.recommend(events, n=4).orderBy("userid", "rank").collect():
+        got[row.userid].append(row.score)
+    for u in user:
+        parts = ((pair[u, i] / user[u], liking[u, i % 20] / user[u] * item[i] / category[i % 20], item[i] / len(rows)) for i in item)
+        scores = sorted((sum(weights[h] * x for h, x in zip(recommend.HABITS, p, strict=True)) for p in parts), reverse=True)
+        assert got[u] == pytest.approx(scores[:4])
+
+
 def test_few_items_and_no_events(spark):
     events = spark.createDataFrame([(1, 5, 1, "pv", 1), (1, 6, 1, "pv", 2), (2, 5, 1, "buy", 3)], EVENT_SCHEMA)
     assert sorted((r.userid, r.itemid) for r in recommend.recommend(events).collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
