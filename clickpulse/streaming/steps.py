@@ -81,7 +81,9 @@ def _write_steps(batch: DataFrame, root: str, batch_id: int, first_open, slide_m
 
 
 def closed_counts(spark: SparkSession, root: str, triggers: list[int], lo_end, hi_end: int, n: int) -> DataFrame:
-    """``itemid, end, count`` for window ends (in slides) in ``[lo_end, hi_end]``, from the steps of ``triggers``.
+    """``itemid, first, last, count`` for window ends (in slides) in ``[lo_end, hi_end]``, from the steps of ``triggers``.
+
+    An item has the same count in all windows from ``first`` to ``last``.
 
     Only panes that can reach those windows are read: their minute is at least
     ``lo_end - n - 1``, a filter pushed into the Parquet scan.
@@ -89,7 +91,7 @@ def closed_counts(spark: SparkSession, root: str, triggers: list[int], lo_end, h
     lowest = None if lo_end is None else int(lo_end) - n - 1
     folders = [f"{root}/steps/batch_id={trigger}" for trigger in sorted(triggers)]
     if not folders:
-        return spark.createDataFrame([], "itemid long, end long, count long")
+        return spark.createDataFrame([], "itemid long, first long, last long, count long")
     steps = spark.read.parquet(*folders)
     if lowest is not None:
         steps = steps.where(F.col("m") >= F.lit(lowest))
@@ -106,9 +108,13 @@ def closed_counts(spark: SparkSession, root: str, triggers: list[int], lo_end, h
     ).where((F.col("count") > 0) & (F.col("next").isNull() | (F.col("next") > F.col("t"))))
     first = F.col("t") if lo_end is None else F.greatest(F.col("t"), F.lit(int(lo_end)))
     last = F.least(F.coalesce(F.col("next") - 1, F.lit(int(hi_end))), F.lit(int(hi_end)))
-    return segments.where(first <= last).select(
-        "itemid", F.explode(F.sequence(first, last)).alias("end"), F.col("count").cast("long")
-    )
+    return segments.where(first <= last).select("itemid", first.alias("first"), last.alias("last"), F.col("count").cast("long"))
+
+
+def _each_window(counts: DataFrame) -> DataFrame:
+    """``itemid, windowend, count`` from ``itemid, first, last, slide, count``."""
+    ends = F.explode(F.sequence("first", "last")).alias("end")
+    return counts.select("itemid", ends, "slide", "count").select("itemid", (F.col("end") * F.col("slide")).alias("windowend"), "count")
 
 
 def _per_batch(root: str, n_top: int, delay_ms: int, size_ms: int, slide_ms: int, behavior: str, keep_counts: bool):
@@ -133,13 +139,11 @@ def _per_batch(root: str, n_top: int, delay_ms: int, size_ms: int, slide_ms: int
             )
             if after is None or (before is not None and after // slide_ms <= before // slide_ms):
                 return
-            counts = closed_counts(spark, root, list(live), first_open, after // slide_ms, n).select(
-                "itemid", (F.col("end") * F.lit(slide_ms)).alias("windowend"), "count"
-            )
+            counts = closed_counts(spark, root, list(live), first_open, after // slide_ms, n).withColumn("slide", F.lit(slide_ms).cast("long"))
             if keep_counts:
                 counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
                 counts = spark.read.parquet(f"{root}/counts/batch_id={batch_id}")
-            boards = nest_boards(top_items(counts, n_top))
+            boards = nest_boards(top_items(_each_window(counts), n_top))
             boards.select(
                 "windowend", board_message().alias("value"), F.lit(batch_id).cast("long").alias("batch_id"), "board"
             ).write.mode("overwrite").parquet(f"{root}/boards/batch_id={batch_id}")
@@ -180,7 +184,7 @@ def start_step_board_stream(
     """Starts the board stream; boards land under ``root/boards/batch_id=<id>``.
 
     With ``keep_counts`` the closed windows' item counts are kept too, under
-    ``root/counts``.
+    ``root/counts``, one row for a run of windows in which an item has the same count.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
@@ -206,7 +210,7 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """Published window counts: ``itemid, windowend, count``."""
     if not is_folder(spark, f"{root}/counts"):
         return spark.createDataFrame([], "itemid long, windowend long, count long")
-    return spark.read.parquet(f"{root}/counts").select("itemid", "windowend", "count")
+    return _each_window(spark.read.parquet(f"{root}/counts"))
 
 
 def read_watermark(spark: SparkSession, root: str):

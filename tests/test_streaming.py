@@ -182,3 +182,16 @@ def test_empty_stream_gives_no_boards(spark, tmp_path):
     spark.createDataFrame([], EVENT_SCHEMA).write.parquet(str(tmp_path / "behavior_events.parquet"))
     assert ps.stream_final_boards(spark, str(tmp_path)).count() == 0
     assert ps.stream_item_view_counts(spark, str(tmp_path)).count() == 0
+
+
+def test_closed_counts_are_kept_as_runs_of_windows(spark, tmp_path):
+    from clickpulse.schemas import EVENT_SCHEMA
+    from clickpulse.streaming import steps
+
+    minute = 60_000
+    # One view of an item, and a later event that closes all its windows.
+    events = spark.createDataFrame([(1, 7, 1, "pv", 5 * minute), (1, 8, 1, "buy", 500 * minute)], EVENT_SCHEMA)
+    steps.board_trigger(str(tmp_path), keep_counts=True)(events, 0)
+    got = sorted(tuple(r) for r in steps.read_counts(spark, str(tmp_path)).collect())
+    assert got == [(7, end * minute, 1) for end in range(6, 66)]
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == 1
