@@ -202,3 +202,15 @@ def test_pruned_board_bounds_with_heavy_pruning(spark):
     )
     got = pruned_top_items(df, n=3, inverse_error=4).collect()
     _check_bounds(rows, got, n=3, k=4)
+
+
+def test_each_window_is_ranked_in_one_task_from_few_shuffled_rows(spark, odd):
+    from clickpulse.operators.windows import counts_by_window, sliding_counts
+    from clickpulse.sources import tables
+
+    events = tables.behavior_events(spark, odd)
+    dealt = counts_by_window(events)
+    want = sliding_counts(events)
+    assert dealt.drop("_block").exceptAll(want).count() == 0 and want.exceptAll(dealt.drop("_block")).count() == 0
+    tasks = dealt.select("windowend", F.spark_partition_id().alias("task")).distinct().groupBy("windowend").count()
+    assert tasks.where("count > 1").isEmpty()
