@@ -270,6 +270,20 @@ def test_secrets_and_personal_data_by_rule_and_by_model(spark):
     assert [rows[1][f"n_{k}"] for k in pii.KINDS] == [1, 2, 0, 1] and rows[3]["n_card"] == 0
 
 
+def test_secrets_are_learned_from_every_text(spark):
+    # Credentials made up for this test.
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24))
+    texts = [" ".join(f"{made_up_text(20 * i + j, 15)} undistinguished password={key()}" for j in range(160)) for i in range(4)]
+    assert min(map(len, texts)) > 20_000
+    table = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "no-secret-here", None])], "doc_id long, text string")
+    model, again = secrets.learn(table), secrets.learn(table.repartition(5))
+    assert np.allclose(model.packed(), again.packed()) and model.threshold == pytest.approx(again.threshold)
+    x, y = secrets.labelled_findings(texts)
+    assert np.mean((model.chances(x) >= model.threshold) == y) > 0.9
+    assert secrets.learn(table.limit(0)).threshold > 1
+
+
 def test_every_long_token_is_judged_as_a_whole():
     # Credentials made up for this test.
     tokens = ["abcdefghijkl", "Qx7-Qx7-Qx7-Q", "k.l.m.n.o.p.q", "Zz9+" * 40 + "=="]
