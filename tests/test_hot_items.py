@@ -214,3 +214,19 @@ def test_each_window_is_ranked_in_one_task_from_few_shuffled_rows(spark, odd):
     assert dealt.drop("_block").exceptAll(want).count() == 0 and want.exceptAll(dealt.drop("_block")).count() == 0
     tasks = dealt.select("windowend", F.spark_partition_id().alias("task")).distinct().groupBy("windowend").count()
     assert tasks.where("count > 1").isEmpty()
+
+
+def test_ranks_go_on_from_batch_to_batch(spark, odd):
+    from clickpulse.operators.ranking import rank_items, rank_runs
+    from clickpulse.operators.windows import MINUTE, runs_by_block, sliding_counts
+    from clickpulse.sources import tables
+
+    events = tables.behavior_events(spark, odd)
+    want = rank_items(sliding_counts(events)).select("rank", "itemid", "count", "windowend")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        ranked = rank_runs(runs_by_block(events), MINUTE)
+        assert ranked.exceptAll(want).isEmpty() and want.exceptAll(ranked).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
