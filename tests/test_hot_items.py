@@ -216,12 +216,12 @@ def test_each_window_is_ranked_in_one_task_from_few_shuffled_rows(spark, odd):
     assert tasks.where("count > 1").isEmpty()
 
 
-def test_ranks_go_on_from_batch_to_batch(spark, odd):
+def test_ranks_go_on_from_batch_to_batch(spark):
     from clickpulse.operators.ranking import rank_items, rank_runs
     from clickpulse.operators.windows import MINUTE, runs_by_block, sliding_counts
-    from clickpulse.sources import tables
+    from clickpulse.schemas import EVENT_SCHEMA
 
-    events = tables.behavior_events(spark, odd)
+    events = spark.createDataFrame([(1, n * n % 23, 1, "pv", n * 41_000) for n in range(300)], EVENT_SCHEMA)
     want = rank_items(sliding_counts(events)).select("rank", "itemid", "count", "windowend")
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
