@@ -96,6 +96,18 @@ def test_repeated_lines_match_comparison_with_every_earlier_line(docs, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_a_large_group_are_compared_without_joining_them(spark, monkeypatch):
+    passage = " ".join(f"common{n}" for n in range(12))
+    texts = [f"{passage} " + " ".join(f"own{i}x{n}" for n in range(9)) for i in range(60)]
+    texts.append(texts[40] + " end")
+    met = []
+    measured = line_dedup.measured
+    monkeypatch.setattr(line_dedup, "measured", lambda pairs, sets: met.append(pairs.count()) or measured(pairs, sets))
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["removed"] for r in found.where("size(removed) > 0").collect()} == {60: [0]}
+    assert sum(met) < 200
+
+
 def test_short_lines_that_repeat_are_removed(spark):
     rows = [(1, "Home\nAbout us\n\nfirst text"), (2, "home\nAbout  us\n\nus about\nHome"), (3, "About\nus")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
