@@ -23,21 +23,38 @@ HABITS = ("again", "taste", "popular")
 LEARNING_STEPS = 15
 
 
-def split_last_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every user's last event, and all the others.
+def _beside_last(events: DataFrame) -> DataFrame:
+    """The events with their user's last one in ``last``, and ``earlier``: whether they are another one.
 
-    Repeated rows count once. The last event has the largest time, then the
-    largest item, then the last behavior in text order.
+    The last event has the largest time, then the largest item, then the last
+    behavior in text order. One without time or category is not told from others.
     """
+    parts = ["timestamp", "itemid", "behavior", "categoryid"]
+    last = F.max(F.struct(*parts)).over(Window.partitionBy("userid"))
+    same = " AND ".join(f"{part} = last.{part}" for part in parts)
+    return events.select("userid", *parts).withColumn("last", last).withColumn("earlier", F.expr(f"NOT coalesce(userid IS NOT NULL AND {same}, false)"))
+
+
+def split_last_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every user's last event, and all the others. Repeated rows count once."""
     last = events.groupBy("userid").agg(F.max(F.struct("timestamp", "itemid", "behavior", "categoryid")).alias("last")).select("userid", "last.*")
-    columns = ["userid", "timestamp", "itemid", "behavior", "categoryid"]
-    return last, events.join(last, columns, "left_anti").select(*columns)
+    return last, _beside_last(events).where("earlier").drop("last", "earlier")
 
 
 def known_events(events: DataFrame) -> DataFrame:
     """Distinct events of known users and items with one of the four behaviors."""
     known = F.col("behavior").isin(PAGE_VIEW, *OTHER_BEHAVIORS) & (F.col("userid") != 0) & (F.col("itemid") != 0)
-    return events.where(known).select("userid", "itemid", "categoryid", "behavior", "timestamp").distinct()
+    # Dealt by user, as all that follows looks at users.
+    return events.where(known).select("userid", "itemid", "categoryid", "behavior", "timestamp").repartition("userid").distinct()
+
+
+def _event_counts(events: DataFrame) -> DataFrame:
+    """``userid, itemid, categoryid, n, earlier, newest``: events of each user with each item.
+
+    ``earlier`` leaves out the user's last event, ``newest`` marks the row that has it.
+    """
+    newest = F.expr("itemid <=> last.itemid AND categoryid <=> last.categoryid")
+    return _beside_last(events).groupBy("userid", "itemid", "categoryid").agg(F.count("*").alias("n"), F.count_if("earlier").alias("earlier"), F.bool_or(newest).alias("newest"))
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -61,29 +78,24 @@ class Tastes:
     users: DataFrame
 
     @staticmethod
-    def count(events: DataFrame) -> Tastes:
-        spark, folder = events.sparkSession, new_run_dir(events.sparkSession, "tastes")
-
-        def stored(frame: DataFrame, name: str) -> DataFrame:
-            frame.write.parquet(f"{folder}/{name}")
-            return spark.read.parquet(f"{folder}/{name}")
-
+    def count(counts: DataFrame) -> Tastes:
+        """From rows of ``userid, itemid, categoryid, n``."""
         # An item is filed under the category it has most often.
-        placed = events.groupBy("itemid", "categoryid").agg(F.count("*").alias("n"))
-        items = placed.groupBy("itemid").agg(F.max_by("categoryid", F.struct("n", "categoryid")).alias("category"), F.sum("n").alias("n"))
-        items = stored(items, "items")
+        placed = counts.groupBy("itemid", "categoryid").agg(F.sum("n").alias("n"))
+        items = _stored(placed.groupBy("itemid").agg(F.max_by("categoryid", F.struct("n", "categoryid")).alias("category"), F.sum("n").alias("n")), "items")
         categories = items.groupBy("category").agg(F.sum("n").alias("all"))
         total = items.agg(F.sum("n")).scalar()
         shares = items.join(categories, "category").select("itemid", "category", (F.col("n") / F.col("all")).alias("in_category"), (F.col("n") / total).alias("overall"))
-        own = events.groupBy("userid", "itemid").agg(F.count("*").alias("n")).join(items.select("itemid", "category"), "itemid")
-        totals = events.groupBy("userid").agg(F.count("*").alias("all"))
-        pairs = stored(own.join(totals, "userid").select("userid", "itemid", "category", (F.col("n") / F.col("all")).alias("again")), "pairs")
-        return Tastes(stored(shares, "shares"), pairs, stored(pairs.groupBy("userid", "category").agg(F.sum("again").alias("liking")), "users"))
+        own = counts.repartition("userid").groupBy("userid", "itemid").agg(F.sum("n").alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy("userid")))
+        liking = F.sum("n").over(Window.partitionBy("userid", "category")) / F.col("all")
+        filed = own.join(broadcast_if_small(items.select("itemid", "category")), "itemid")
+        pairs = _stored(filed.select("userid", "itemid", "category", (F.col("n") / F.col("all")).alias("again"), liking.alias("liking")), "pairs")
+        return Tastes(_stored(shares, "shares"), pairs, _stored(pairs.select("userid", "category", "liking").distinct(), "users"))
 
     def habits(self, wanted: DataFrame) -> DataFrame:
         """Rows of ``userid, itemid`` with how likely each habit makes them."""
         liking = wanted.join(self.items, "itemid").join(self.users, ["userid", "category"], "left")
-        return liking.join(self.pairs.drop("category"), ["userid", "itemid"], "left").select(
+        return liking.join(self.pairs.drop("category", "liking"), ["userid", "itemid"], "left").select(
             "userid",
             "itemid",
             F.coalesce("again", F.lit(0.0)).alias("again"),
@@ -94,11 +106,12 @@ class Tastes:
 
 def learn_weights(events: DataFrame, steps: int = LEARNING_STEPS) -> dict[str, float]:
     """How much each habit counts, from users' last events and the counts of all others."""
-    last, others = split_last_events(events)
-    others = _stored(others, "others")
-    folder = new_run_dir(events.sparkSession, "habits")
-    Tastes.count(others).habits(last.select("userid", "itemid")).write.parquet(folder)
-    seen = events.sparkSession.read.parquet(folder)
+    return _weights(_stored(_event_counts(events), "counts"), steps)
+
+
+def _weights(counts: DataFrame, steps: int = LEARNING_STEPS) -> dict[str, float]:
+    others = counts.where("earlier > 0").select("userid", "itemid", "categoryid", F.col("earlier").alias("n"))
+    seen = _stored(Tastes.count(others).habits(counts.where("newest").select("userid", "itemid")), "habits")
     weights = dict.fromkeys(HABITS, 1 / len(HABITS))
     for _ in range(steps):
         parts = {habit: F.col(habit) * weights[habit] for habit in HABITS}
@@ -117,15 +130,15 @@ def recommend(events: DataFrame, n: int = LIST_SIZE) -> DataFrame:
     of the ``n`` categories whose first item suits the user best and the first
     ``n`` of all can be among the best, so no user is compared with all items.
     """
-    events = _stored(events, "events")
-    weights, tastes = learn_weights(events), Tastes.count(events)
+    counts = _stored(_event_counts(events), "counts")
+    weights, tastes = _weights(counts), Tastes.count(counts)
     again, taste, popular = (weights[habit] for habit in HABITS)
     by_category = Window.partitionBy("category").orderBy(F.desc("in_category"), "itemid")
     leading = _stored(tastes.items.withColumn("place", F.row_number().over(by_category)).where(F.col("place") <= n), "leading")
     best = tastes.items.orderBy(F.desc("overall"), "itemid").limit(n).agg(F.collect_list(F.struct("itemid", (F.col("overall") * popular).alias("score")))).scalar()
 
     liked = F.col("liking") * F.col("in_category") * taste + F.col("overall") * popular
-    known = tastes.pairs.join(tastes.items.drop("category"), "itemid").join(tastes.users, ["userid", "category"])
+    known = tastes.pairs.join(broadcast_if_small(tastes.items.drop("category")), "itemid")
     # The item at a place of a user's category has all before it there ahead, and the first of each better category.
     by_user = Window.partitionBy("userid").orderBy(liked.desc(), "itemid")
     firsts = tastes.users.join(broadcast_if_small(leading.where("place = 1").drop("place")), "category")
@@ -137,7 +150,7 @@ def recommend(events: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         tastes.users.select("userid").distinct().select("userid", F.inline(best)),
     ]
     # An item found in several ways has its full score in the first of them, which is the highest.
-    scored = found[0].unionByName(found[1]).unionByName(found[2]).groupBy("userid", "itemid").agg(F.max("score").alias("score"))
+    scored = found[0].unionByName(found[1]).unionByName(found[2]).repartition("userid").groupBy("userid", "itemid").agg(F.max("score").alias("score"))
     order = Window.partitionBy("userid").orderBy(F.desc("score"), "itemid")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("userid", "rank", "itemid", "score")
 

@@ -73,3 +73,12 @@ def test_few_items_and_no_events(spark):
     events = spark.createDataFrame([(1, 5, 1, "pv", 1), (1, 6, 1, "pv", 2), (2, 5, 1, "buy", 3)], EVENT_SCHEMA)
     assert sorted((r.userid, r.itemid) for r in recommend.recommend(events).collect()) == [(1, 5), (1, 6), (2, 5), (2, 6)]
     assert recommend.recommend(events.limit(0)).collect() == []
+
+
+def test_events_are_dealt_to_their_users_once(spark, capsys):
+    rows = [(1, 5, 1, "pv", 1), (1, 5, 1, "pv", 1), (1, 6, 1, "pv", 2), (1, 6, 1, "buy", 2), (2, 5, 1, "buy", 3), (2, 7, 2, "pv", 3), (0, 5, 1, "pv", 9)]
+    last, others = recommend.split_last_events(recommend.known_events(spark.createDataFrame(rows, EVENT_SCHEMA)))
+    others.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.userid, r.itemid, r.behavior) for r in last.collect()) == [(1, 6, "pv"), (2, 7, "pv")]
+    assert sorted((r.userid, r.itemid, r.behavior) for r in others.collect()) == [(1, 5, "pv"), (1, 6, "buy"), (2, 5, "buy")]
