@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from clickpulse.llm.close_pairs import close_pairs
+from clickpulse.llm.close_pairs import close_pairs, earlier_pairs
 
 
 @pytest.mark.parametrize("part_sets", [2_000, 7])
@@ -32,3 +32,20 @@ def test_groups_give_all_similar_pairs_and_few_others(spark, part_sets):
     assert len(got) == len(set(got)) and met.issuperset(got)
     assert {p for p in met if likeness(*p) >= 0.8} <= set(got)
     assert all(likeness(*p) >= 0.7 for p in got) and len(got) < len(met)
+
+
+@pytest.mark.parametrize("part_sets", [2_000, 25])
+def test_each_open_set_meets_the_closest_before_it_or_all(spark, part_sets):
+    rng = random.Random(4)
+    base = [rng.getrandbits(64) for _ in range(60)]
+    # Sets 0 to 79 differ from the same one in one element; the last ones are like no other.
+    sets = [{*base, rng.getrandbits(64)} if i < 80 else {rng.getrandbits(64) for _ in range(60)} for i in range(90)]
+    packed = spark.createDataFrame([(i, np.array(sorted(s), np.uint64).tobytes()) for i, s in enumerate(sets)], "id long, shingles binary")
+    # Every third set is decided already: others are compared with it, but it with none.
+    groups = spark.createDataFrame([(1, i, 100 - i, i % 3 > 0) for i in range(90)], "key long, id long, place long, open boolean")
+    want = {(a, b) for a in range(80) for b in range(a) if b % 3}
+    assert {(r.a, r.b) for r in earlier_pairs(groups, packed, 75, False, part_sets).collect()} == want
+    closest = [(r.a, r.b) for r in earlier_pairs(groups, packed, 75, True, part_sets).collect()]
+    parts = 90 // part_sets + 1
+    assert want.issuperset(closest) and {b for _, b in closest} == {b for _, b in want}
+    assert len(closest) <= parts * len({b for _, b in want})
