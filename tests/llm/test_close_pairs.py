@@ -4,9 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickpulse.llm.close_pairs import close_pairs, earlier_pairs
+from clickpulse.llm.jaccard_join import similar_documents
 
 
 @pytest.mark.parametrize("part_sets", [2_000, 7])
@@ -49,3 +52,15 @@ def test_each_open_set_meets_the_closest_before_it_or_all(spark, part_sets):
     parts = 90 // part_sets + 1
     assert want.issuperset(closest) and {b for _, b in closest} == {b for _, b in want}
     assert len(closest) <= parts * len({b for _, b in want})
+
+
+def test_wide_sets_reach_python_in_small_batches(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three")], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents(docs).collect()} == {1}
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    wide = spark.range(0, 3_000, 1, 1).select(F.repeat(F.lit("x"), 10_000).cast("binary").alias("shingles"))
+    assert max(r.size for r in wide.mapInArrow(sizes, "size long").collect()) < 10_000_000
